@@ -8,7 +8,15 @@ read the tables, call the operators and plans, select the result columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
+
+from geoweave.functions.text import normalize_address
+from geoweave.operators.model import load_model, save_model
+from geoweave.operators.scoring import FEATURES
+from geoweave.plans import geocoding as gc
+from geoweave.plans import matching as mt
+from geoweave.plans import training as tr
+from geoweave.session import scratch_path
 from geoweave.operators import labels as lab
 from geoweave.operators.links import write_back_exact_text_links
 from geoweave.plans import gazetteer as gz
@@ -129,3 +137,135 @@ def label_round_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lab.export_lists(lab.merge_labels(_labels(spark, tables_dir)))
+
+
+# --- matching -------------------------------------------------------------
+
+
+
+
+def _gazetteer(spark: SparkSession, d: str) -> DataFrame:
+    return gz.gazetteer_table(_points(spark, d))
+
+
+def current_model(spark: SparkSession, tables_dir: str):
+    """The model learned from this folder's labels, gazetteer and messy records."""
+    return tr.model_for_tables(spark, tables_dir, _labels(spark, tables_dir), _messy(spark, tables_dir),
+                               _gazetteer(spark, tables_dir))
+
+
+def _record_pairs(spark: SparkSession, d: str):
+    """Record-level candidate pairs with both parses, under the current model."""
+    model = current_model(spark, d)
+    messy = _messy(spark, d).select("record_id", normalize_address("complete_address").alias("query"))
+    queries = mt.prepare_queries(messy, model)
+    pairs = mt.query_candidates(queries, mt.prepare_gazetteer(_gazetteer(spark, d), model))
+    return model, messy, pairs
+
+
+def link_messy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    linked, _ = mt.link_records(_messy(spark, tables_dir), _gazetteer(spark, tables_dir),
+                                current_model(spark, tables_dir))
+    return linked.select("record_id", "complete_address", "address_id", "match_confidence")
+
+
+def geocode_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gc.geocode_batch(_requests(spark, tables_dir), _gazetteer(spark, tables_dir),
+                            current_model(spark, tables_dir))
+
+
+def geocode_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gc.responses(_requests(spark, tables_dir), _gazetteer(spark, tables_dir),
+                        current_model(spark, tables_dir))
+
+
+def candidate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, messy, pairs = _record_pairs(spark, tables_dir)
+    return messy.join(pairs.select("query", "gazetteer_id"), "query").select("record_id", "gazetteer_id")
+
+
+def pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, messy, pairs = _record_pairs(spark, tables_dir)
+    feats = mt.pair_features(pairs).select("query", "gazetteer_id", *[F.col(f"features.{f}") for f in FEATURES])
+    return messy.join(feats, "query").drop("query")
+
+
+def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model, messy, pairs = _record_pairs(spark, tables_dir)
+    scored = mt.score_pairs(pairs, model).select("query", "gazetteer_id", "confidence")
+    return messy.join(scored, "query").select("record_id", "gazetteer_id", "confidence")
+
+
+def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = current_model(spark, tables_dir)
+    messy = _messy(spark, tables_dir).select("record_id", normalize_address("complete_address").alias("query"))
+    best = mt.best_matches(mt.prepare_queries(messy, model),
+                           mt.prepare_gazetteer(_gazetteer(spark, tables_dir), model), model)
+    return messy.join(best, "query").select("record_id", "rank", "gazetteer_id", "address_id", "confidence")
+
+
+def record_block_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.record_block_keys(_messy(spark, tables_dir), current_model(spark, tables_dir))
+
+
+def block_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = current_model(spark, tables_dir)
+    g = mt.gazetteer_block_keys(_gazetteer(spark, tables_dir), model).withColumn("source", F.lit("gazetteer"))
+    m = mt.gazetteer_block_keys(_messy(spark, tables_dir).withColumnRenamed("record_id", "id"), model)
+    return g.unionByName(m.withColumn("source", F.lit("messy_records"))).select("source", "block_key", "id")
+
+
+def block_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mt.block_size_profile(_messy(spark, tables_dir), _gazetteer(spark, tables_dir),
+                                 current_model(spark, tables_dir))
+
+
+def index_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = current_model(spark, tables_dir)
+    return (mt.gazetteer_block_keys(_gazetteer(spark, tables_dir), model)
+            .withColumn("model_fingerprint", F.lit(model.fingerprint)))
+
+
+# --- training -------------------------------------------------------------
+
+def fit_scorer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    weights, intercept = tr.fit_scorer(_labels(spark, tables_dir))
+    rows = [(f, float(weights[f])) for f in FEATURES] + [("intercept", float(intercept))]
+    return spark.createDataFrame(rows, "feature string, weight double")
+
+
+def learn_blocking_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, stats = tr.learn_blocking_rules(_labels(spark, tables_dir), _messy(spark, tables_dir),
+                                       _gazetteer(spark, tables_dir))
+    return stats
+
+
+def model_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the current model, reload it, and report what came back."""
+    model = current_model(spark, tables_dir)
+    path = scratch_path(spark, "model")
+    save_model(spark, model, path)
+    back = load_model(spark, path)
+    return spark.createDataFrame(
+        [(path, back.fingerprint, list(back.rules), back.to_json(), back == model)],
+        "path string, fingerprint string, rules array<string>, model string, identical boolean")
+
+
+def sample_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.sample_pairs(_messy(spark, tables_dir), _gazetteer(spark, tables_dir),
+                           current_model(spark, tables_dir), n=30000, seed=42)
+
+
+def pairs_to_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.pairs_to_label(_messy(spark, tables_dir), _gazetteer(spark, tables_dir),
+                             _labels(spark, tables_dir), current_model(spark, tables_dir), k=100)
+
+
+def train_matcher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.train_matcher(spark, _labels(spark, tables_dir), _messy(spark, tables_dir),
+                            _gazetteer(spark, tables_dir), scratch_path(spark, "training"))
+
+
+def relink_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tr.relink_unmatched(spark, _labels(spark, tables_dir), _messy(spark, tables_dir),
+                               _gazetteer(spark, tables_dir))
