@@ -106,4 +106,4 @@ def sql_compose_address(exprs: Iterable[str]) -> str:
 
 def sql_slugify(expr: str) -> str:
     return (f"array_to_string(list_filter(regexp_split_to_array(lower({expr}), "
-            f"{_sql_str(SLUG_SEPARATORS)}), x -> x <> ''), '_')")
+            f"{_sql_str(SLUG_SEPARATORS)}), lambda x: x <> ''), '_')")

@@ -17,6 +17,10 @@ from geoweave.plans import geocoding as gc
 from geoweave.plans import matching as mt
 from geoweave.plans import training as tr
 from geoweave.session import scratch_path
+from geoweave.plans import licenses as lic
+from geoweave.sources.tables import LICENSE_EXPORTS
+from geoweave.plans import footprints as fp
+from geoweave.sources.tables import FOOTPRINT_SHAPES
 from geoweave.operators import labels as lab
 from geoweave.operators.links import write_back_exact_text_links
 from geoweave.plans import gazetteer as gz
@@ -269,3 +273,86 @@ def train_matcher(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relink_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.relink_unmatched(spark, _labels(spark, tables_dir), _messy(spark, tables_dir),
                                _gazetteer(spark, tables_dir))
+
+
+# --- license exports ------------------------------------------------------
+
+
+
+def _exports(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, LICENSE_EXPORTS)
+
+
+def parse_license_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.parse_records(_exports(spark, tables_dir))
+
+
+def csv_ragged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.ragged_rows(_exports(spark, tables_dir))
+
+
+def slugify_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.header_slugs(_exports(spark, tables_dir))
+
+
+def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.infer_types(_exports(spark, tables_dir))
+
+
+def cast_license_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.cast_columns(_exports(spark, tables_dir))
+
+
+def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.surrogate_ids(_exports(spark, tables_dir))
+
+
+def license_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.license_key_violations(_exports(spark, tables_dir))
+
+
+def compose_license_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.compose_license_address(lic.parse_records(_exports(spark, tables_dir)))
+
+
+def load_license_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lic.messy_tables(_exports(spark, tables_dir)).select(
+        "export_id", "id", "complete_address", "address_id", "match_confidence")
+
+
+# --- footprints -----------------------------------------------------------
+
+
+
+def _shapes(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, FOOTPRINT_SHAPES)
+
+
+def clean_shape_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.clean_attributes(_shapes(spark, tables_dir))
+
+
+def footprint_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.footprint_addresses(_shapes(spark, tables_dir))
+
+
+def footprint_shape_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.shape_rejects(_shapes(spark, tables_dir))
+
+
+def footprint_ewkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.ewkt(_shapes(spark, tables_dir))
+
+
+def reproject_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.vertices_lonlat(_shapes(spark, tables_dir))
+
+
+def load_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fp.load_footprints(_shapes(spark, tables_dir))
+
+
+def link_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = fp.load_footprints(_shapes(spark, tables_dir))
+    linked, _ = mt.link_records(table, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key="id")
+    return linked.select("id", "complete_address", "address_id", "match_confidence")
