@@ -356,3 +356,22 @@ def link_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fp.load_footprints(_shapes(spark, tables_dir))
     linked, _ = mt.link_records(table, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key="id")
     return linked.select("id", "complete_address", "address_id", "match_confidence")
+
+
+# --- streaming ------------------------------------------------------------
+
+def geocode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the request log through the geocoder and return all answers."""
+    from geoweave.streaming import requests as st
+    run = scratch_path(spark, "geocode-stream")
+    st.run_geocode_stream(spark, tables_dir, _gazetteer(spark, tables_dir), current_model(spark, tables_dir),
+                          f"{run}/out", f"{run}/checkpoint", file_glob=f"{GEOCODE_REQUESTS}.parquet")
+    return st.stream_answers(spark, f"{run}/out")
+
+
+def request_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from geoweave.streaming import requests as st
+    run = scratch_path(spark, "hourly-volume")
+    st.run_hourly_volume(spark, tables_dir, f"{run}/out", f"{run}/checkpoint",
+                         file_glob=f"{GEOCODE_REQUESTS}.parquet")
+    return st.hourly_volume(spark, f"{run}/out")
