@@ -74,7 +74,7 @@ def ragged_rows(exports: DataFrame) -> DataFrame:
 def parse_records(exports: DataFrame, columns=LICENSE_COLUMNS) -> DataFrame:
     """Well-formed data records, one text column per header position."""
     ok = split_exports(exports).where(F.col("field_count") == F.col("expected_count"))
-    return ok.select("export_id", "record_no", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    return ok.select("export_id", "record_no", *[F.get("fields", i).alias(c) for i, c in enumerate(columns)])
 
 
 def header_slugs(exports: DataFrame) -> DataFrame:
