@@ -16,7 +16,7 @@ from geoweave.operators.scoring import FEATURES
 from geoweave.plans import geocoding as gc
 from geoweave.plans import matching as mt
 from geoweave.plans import training as tr
-from geoweave.session import scratch_path
+from geoweave.session import scratch_path, spread
 from geoweave.plans import licenses as lic
 from geoweave.sources.tables import LICENSE_EXPORTS
 from geoweave.plans import footprints as fp
@@ -161,7 +161,8 @@ def current_model(spark: SparkSession, tables_dir: str):
 def _record_pairs(spark: SparkSession, d: str):
     """Record-level candidate pairs with both parses, under the current model."""
     model = current_model(spark, d)
-    messy = _messy(spark, d).select("record_id", normalize_address("complete_address").alias("query"))
+    messy = spread(_messy(spark, d).select("record_id", "complete_address")).select(
+        "record_id", normalize_address("complete_address").alias("query"))
     queries = mt.prepare_queries(messy, model)
     pairs = mt.query_candidates(queries, mt.prepare_gazetteer(_gazetteer(spark, d), model))
     return model, messy, pairs
@@ -202,7 +203,8 @@ def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = current_model(spark, tables_dir)
-    messy = _messy(spark, tables_dir).select("record_id", normalize_address("complete_address").alias("query"))
+    messy = spread(_messy(spark, tables_dir).select("record_id", "complete_address")).select(
+        "record_id", normalize_address("complete_address").alias("query"))
     best = mt.best_matches(mt.prepare_queries(messy, model),
                            mt.prepare_gazetteer(_gazetteer(spark, tables_dir), model), model)
     return messy.join(best, "query").select("record_id", "rank", "gazetteer_id", "address_id", "confidence")

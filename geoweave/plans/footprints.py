@@ -9,6 +9,7 @@ from geoweave.functions.geometry import (SOURCE_SRID, TARGET_SRID, inverse_trans
                                          multipolygon_ewkt, polygons, reproject_polygons)
 from geoweave.functions.text import trim_spaces_or_null
 from geoweave.operators.keys import require_unique_key
+from geoweave.session import spread
 
 # Text attributes cleaned of surrounding spaces.
 TEXT_ATTRIBUTES = ["pre_dir1", "st_name1", "st_type1", "suf_dir1", "unit_name", "label_hous"]
@@ -45,7 +46,8 @@ def footprint_addresses(shapes: DataFrame) -> DataFrame:
 
 
 def usable(shapes: DataFrame) -> DataFrame:
-    return shapes.where((F.col("shape_type") == POLYGON_SHAPE) & (F.size("parts") > 0))
+    """Records with a polygon shape and at least one ring, spread for the geometry work."""
+    return spread(shapes.where((F.col("shape_type") == POLYGON_SHAPE) & (F.size("parts") > 0)))
 
 
 def shape_rejects(shapes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.text import compose_address, slugify, sql_compose_address, sql_slugify
 from geoweave.operators.keys import KeyViolation, dense_ids, key_violations
+from geoweave.session import spread
 from geoweave.sources.csv_records import csv_fields, sql_fields
 
 # The 18 columns of a license export, as header slugs, in header order.
@@ -58,7 +59,7 @@ def split_exports(exports: DataFrame) -> DataFrame:
                .select("export_id", F.size(csv_fields(F.col("record"))).alias("expected_count"),
                        F.transform(csv_fields(F.col("record")), lambda h: slugify(F.coalesce(h, F.lit(""))))
                        .alias("header_slugs")))
-    data = (exports.where((F.col("record_no") >= 1) & (F.col("record") != ""))
+    data = (spread(exports.where((F.col("record_no") >= 1) & (F.col("record") != "")))
             .select("export_id", "record_no", "record", csv_fields(F.col("record")).alias("fields")))
     return (data.join(headers, "export_id")
             .withColumn("field_count", F.size("fields")))
@@ -94,8 +95,13 @@ def _parse_timestamp(v):
 
 
 def _parse_date_time(v):
-    """Timestamp of a date or date-time value in an accepted form, else null."""
-    return F.coalesce(_parse_timestamp(v), *[F.try_to_timestamp(v, F.lit(p)) for p in _DATE_PATTERNS])
+    """Timestamp of a date or date-time value in an accepted form, else null.
+
+    The parsers only see values that already have a date's shape: a failed
+    parse is far slower than a regular-expression test.
+    """
+    parsed = F.coalesce(_parse_timestamp(v), *[F.try_to_timestamp(v, F.lit(p)) for p in _DATE_PATTERNS])
+    return F.when(v.rlike(_DATE), parsed)
 
 
 def value_checks(v) -> dict[str, object]:

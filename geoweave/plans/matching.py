@@ -65,7 +65,7 @@ def best_matches(queries: DataFrame, gazetteer: DataFrame, model: MatchModel,
 
 def record_block_keys(messy: DataFrame, model: MatchModel) -> DataFrame:
     """Sorted block keys and the address of each unlinked record with an address."""
-    pending = (messy.where(F.col("address_id").isNull() & F.col("complete_address").isNotNull())
+    pending = (spread(messy.where(F.col("address_id").isNull() & F.col("complete_address").isNotNull()))
                .select("record_id", "complete_address", normalize_address("complete_address").alias("_text")))
     return (with_address_components(pending, "_text", "_c")
             .select("record_id", "complete_address", key_array(model.rules, F.col("_c")).alias("block_keys")))
@@ -83,7 +83,7 @@ def block_size_profile(messy: DataFrame, gazetteer: DataFrame, model: MatchModel
     Both sides are counted per key before the join (partial aggregation),
     so the profile never builds a pair.
     """
-    texts = (messy.where(F.col("address_id").isNull())
+    texts = (spread(messy.where(F.col("address_id").isNull()).select("complete_address"))
              .select(normalize_address("complete_address").alias("query")))
     q = (prepare_queries(texts, model).select(F.explode_outer("keys").alias("block_key"))
          .where(F.col("block_key").isNotNull())
@@ -108,7 +108,7 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
     """
     linkable = gazetteer.where(F.col("address_id").isNotNull())
     g = prepare_gazetteer(linkable, model)
-    with_text = records.withColumn("_query", F.when(F.col("address_id").isNull(),
+    with_text = spread(records).withColumn("_query", F.when(F.col("address_id").isNull(),
                                                     normalize_address(address_col)))
     texts = with_text.where(F.col("_query").isNotNull()).select(F.col("_query").alias("query"))
     matches = best_matches(prepare_queries(texts, model), g, model, n).where(
@@ -133,7 +133,7 @@ def geocode(requests: DataFrame, gazetteer: DataFrame, model: MatchModel,
     the threshold filter, in confidence order, ties to the lower id.
     """
     g = prepare_gazetteer(gazetteer, model)
-    asked = requests.select("request_id", normalize_address("address").alias("_query"))
+    asked = spread(requests).select("request_id", normalize_address("address").alias("_query"))
     texts = asked.select(F.col("_query").alias("query"))
     matches = best_matches(prepare_queries(texts, model), g, model, n).where(
         F.col("confidence") >= F.lit(threshold))

@@ -35,6 +35,7 @@ from geoweave.plans.matching import (prepare_gazetteer, prepare_queries, query_c
 PPC = 0.1                      # a rule may pair at most this share of all pairs
 MAX_RULES = 4
 MAX_PAIRS_PER_RECORD = 200.0   # cost budget of one rule, in pairs per messy address
+_ROWS = "__rows__"             # sentinel key counting a side's rows
 
 
 def parsed_labels(labels: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def fit_scorer(labels: DataFrame, reg_param: float = 0.01) -> tuple[dict[str, fl
     """Weights and intercept of an L2-regularised logistic regression on labels."""
     data = VectorAssembler(inputCols=FEATURES, outputCol="x").transform(labelled_features(labels))
     lr = LogisticRegression(featuresCol="x", labelCol="target", regParam=reg_param,
-                            elasticNetParam=0.0, maxIter=100, tol=1e-7, standardization=True)
+                            elasticNetParam=0.0, maxIter=50, tol=1e-6, standardization=True)
     fitted = lr.fit(data)
     weights = {f: float(w) for f, w in zip(FEATURES, fitted.coefficients.toArray())}
     return weights, float(fitted.intercept)
@@ -72,28 +73,38 @@ def rule_pair_costs(messy: DataFrame, gazetteer: DataFrame, rules=tuple(RULE_POO
     the pair count.  No pair is materialised.
     """
     texts = with_address_components(
-        messy.select(normalize_address("complete_address").alias("query")).where(F.col("query") != "").distinct(),
+        spread(messy.select("complete_address")).select(normalize_address("complete_address").alias("query"))
+        .where(F.col("query") != "").distinct(),
         "query", "c")
     points = with_address_components(
         spread(gazetteer.select(normalize_address("complete_address").alias("_text"))), "_text", "c")
 
     def key_counts(df, name):
-        keys = F.array(*[rule_key(r, F.col("c")) for r in rules])
+        # One pass per side: the block keys plus one sentinel key per row,
+        # whose count is the side's row count.
+        keys = F.array(F.lit(_ROWS), *[rule_key(r, F.col("c")) for r in rules])
         return (df.select(F.explode_outer(keys).alias("k")).where(F.col("k").isNotNull())
                 .groupBy("k").agg(F.count(F.lit(1)).alias(name)))
 
-    n_q = texts.count()
-    n_g = points.count()
-    pairs = (key_counts(texts, "nq").join(key_counts(points, "ng"), "k")
-             .groupBy(F.split("k", r"\|")[0].alias("rule"))
-             .agg(F.sum(F.col("nq") * F.col("ng")).alias("pair_count")))
-    spark = messy.sparkSession
-    all_rules = spark.createDataFrame([(r,) for r in rules], "rule string")
-    denom = float(max(n_q, 1)) * float(max(n_g, 1))
-    return (all_rules.join(pairs, "rule", "left")
-            .select("rule", F.coalesce("pair_count", F.lit(0)).cast("long").alias("pair_count"))
-            .withColumn("pairs_per_record", F.col("pair_count") / F.lit(float(max(n_q, 1))))
-            .withColumn("pair_share", F.col("pair_count") / F.lit(denom)))
+    joined = (key_counts(texts, "nq").join(key_counts(points, "ng"), "k", "full")
+              .select(F.split("k", r"\|")[0].alias("rule"),
+                      F.coalesce("nq", F.lit(0)).alias("nq"), F.coalesce("ng", F.lit(0)).alias("ng"),
+                      F.when(F.col("k") == _ROWS, F.coalesce("nq", F.lit(0))).alias("rows_q"),
+                      F.when(F.col("k") == _ROWS, F.coalesce("ng", F.lit(0))).alias("rows_g"))
+              .groupBy("rule")
+              .agg(F.sum(F.col("nq") * F.col("ng")).alias("pair_count"),
+                   F.max("rows_q").alias("rows_q"), F.max("rows_g").alias("rows_g"))
+              .collect())
+    by_rule = {r["rule"]: r for r in joined}
+    rows = by_rule.get(_ROWS)
+    n_q = max(int(rows["rows_q"] or 0), 1) if rows else 1
+    n_g = max(int(rows["rows_g"] or 0), 1) if rows else 1
+    stats = []
+    for r in rules:
+        pairs = int(by_rule[r]["pair_count"] or 0) if r in by_rule else 0
+        stats.append((r, pairs, pairs / n_q, pairs / (float(n_q) * float(n_g))))
+    return messy.sparkSession.createDataFrame(
+        stats, "rule string, pair_count long, pairs_per_record double, pair_share double")
 
 
 def rule_coverage(labels: DataFrame, rules=tuple(RULE_POOL)) -> DataFrame:
@@ -189,7 +200,7 @@ def sample_pairs(messy: DataFrame, gazetteer: DataFrame, model: MatchModel,
     kept: an exact uniform sample, repeatable for a seed, taken as a
     per-partition top-n rather than a global sort.
     """
-    texts = (messy.where(F.col("address_id").isNull())
+    texts = (spread(messy.where(F.col("address_id").isNull()).select("complete_address"))
              .select(normalize_address("complete_address").alias("query")))
     g = prepare_gazetteer(gazetteer, model)
     pairs = query_candidates(prepare_queries(texts, model), g)
@@ -208,7 +219,7 @@ def pairs_to_label(messy: DataFrame, gazetteer: DataFrame, labels: DataFrame, mo
     Uncertainty sampling: pairs whose confidence is closest to 0.5, ignoring
     pairs already labelled (compared on normalised text of both sides).
     """
-    texts = (messy.where(F.col("address_id").isNull())
+    texts = (spread(messy.where(F.col("address_id").isNull()).select("complete_address"))
              .select(normalize_address("complete_address").alias("query")))
     g = prepare_gazetteer(gazetteer, model)
     scored = score_pairs(query_candidates(prepare_queries(texts, model), g), model)
