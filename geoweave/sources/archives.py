@@ -1,0 +1,47 @@
+"""Members of ZIP archives, read on executors.
+
+``binaryFile`` lists and loads the archives; each task opens its archives
+with ``zipfile`` and emits one row per member whose name ends with a wanted
+suffix.  A ZIP archive cannot be split, so parallelism is across archives.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+MEMBER_SCHEMA = "archive string, member string, suffix string, size long, content binary"
+
+# Member kinds the loaders read: attribute tables, shapes, shape indexes.
+DEFAULT_SUFFIXES = (".dbf", ".shp", ".shx")
+
+
+def _members(suffixes: Sequence[str]):
+    wanted = tuple(s.lower() for s in suffixes)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        name = info.filename
+                        suffix = "." + name.rsplit(".", 1)[-1].lower() if "." in name else ""
+                        if info.is_dir() or suffix not in wanted:
+                            continue
+                        data = zf.read(info)
+                        rows.append((path, name, suffix, len(data), data))
+            yield pd.DataFrame(rows, columns=["archive", "member", "suffix", "size", "content"])
+
+    return run
+
+
+def archive_members(spark: SparkSession, path: str, suffixes: Sequence[str] = DEFAULT_SUFFIXES) -> DataFrame:
+    """One row per wanted member of every ``*.zip`` under ``path``."""
+    archives = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+                .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    return archives.mapInPandas(_members(suffixes), MEMBER_SCHEMA)

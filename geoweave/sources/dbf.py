@@ -1,0 +1,125 @@
+"""dBASE (DBF) attribute tables decoded on executors.
+
+A DBF file is a header (record count, header and record lengths, then one
+32-byte descriptor per field) followed by fixed-width records, each led by
+a deletion flag.  Decoding runs in two Spark passes over the members:
+first every header is read into a small field table (one row per member
+and field), from which one schema is made; then each member's records are
+decoded into that schema.  Field names are slugified, the deletion flag is
+dropped and records flagged deleted are skipped.
+
+Type profile: C is text (Latin-1), N is a long when it is at most 10 wide
+with no decimals and a double otherwise, F is a double, D is a date, L is a
+boolean.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+import struct
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+FIELD_SCHEMA = "member string, position int, name string, type string, length int, decimals int"
+_SLUG_SPLIT = re.compile(r"""[\t !"#$%&'()*\-/<=>?@\[\\\]^_`{|},.:;]+""")
+
+
+def slug(name: str) -> str:
+    return "_".join(p for p in _SLUG_SPLIT.split(name.lower()) if p)
+
+
+def parse_header(content: bytes) -> tuple[int, int, int, list[tuple[str, str, int, int]]]:
+    n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
+    fields = []
+    pos = 32
+    while pos + 32 <= header_len and content[pos] != 0x0D:
+        d = content[pos:pos + 32]
+        name = d[:11].split(b"\x00", 1)[0].decode("latin-1").strip()
+        fields.append((name, chr(d[11]), d[16], d[17]))
+        pos += 32
+    return n_records, header_len, record_len, fields
+
+
+def spark_type(ftype: str, length: int, decimals: int) -> str:
+    if ftype == "N":
+        return "long" if decimals == 0 and length <= 10 else "double"
+    return {"F": "double", "D": "date", "L": "boolean"}.get(ftype, "string")
+
+
+def _convert(raw: bytes, kind: str):
+    text = raw.decode("latin-1").strip()
+    if kind == "string":
+        return text or None
+    if not text or set(text) <= {"*", "?"}:
+        return None
+    if kind == "long":
+        return int(float(text))
+    if kind == "double":
+        return float(text)
+    if kind == "date":
+        return dt.date(int(text[:4]), int(text[4:6]), int(text[6:8])) if text != "00000000" else None
+    if kind == "boolean":
+        return text.upper() in ("T", "Y")
+    return text
+
+
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for member, content in zip(batch["member_key"], batch["content"]):
+            for i, (name, ftype, length, dec) in enumerate(parse_header(content)[3]):
+                rows.append((member, i, name, ftype, length, dec))
+        yield pd.DataFrame(rows, columns=["member", "position", "name", "type", "length", "decimals"])
+
+
+def _records(columns: list[tuple[str, str]]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [c for c, _ in columns]
+        for batch in batches:
+            for member, content in zip(batch["member_key"], batch["content"]):
+                n, header_len, record_len, fields = parse_header(content)
+                layout, offset = [], 1
+                for name, ftype, length, dec in fields:
+                    layout.append((slug(name), offset, length, spark_type(ftype, length, dec)))
+                    offset += length
+                rows = []
+                for r in range(n):
+                    start = header_len + r * record_len
+                    rec = content[start:start + record_len]
+                    if len(rec) < record_len or rec[:1] == b"*":
+                        continue
+                    values = {name: _convert(rec[o:o + ln], kind) for name, o, ln, kind in layout}
+                    rows.append([member, r] + [values.get(c) for c in names])
+                    if len(rows) >= 10000:
+                        yield pd.DataFrame(rows, columns=["_member", "_record"] + names)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=["_member", "_record"] + names)
+    return run
+
+
+def dbf_fields(members: DataFrame) -> DataFrame:
+    """The field table of every DBF member: (member, position, name, type, length, decimals)."""
+    keyed = members.select(F.concat_ws("!", "archive", "member").alias("member_key"), "content")
+    return keyed.mapInPandas(_headers, FIELD_SCHEMA)
+
+
+def read_dbf(members: DataFrame) -> DataFrame:
+    """Decode DBF members (rows of archive, member, content) into one typed table.
+
+    Adds ``_member`` (archive!member) and ``_record`` (0-based record index),
+    which pair attribute records with shapes.  Columns are the union of all
+    members' slugified fields, in first-seen order; the field table read on
+    the driver has one row per member and field.
+    """
+    fields = dbf_fields(members).orderBy("member", "position").collect()
+    columns: dict[str, str] = {}
+    for f in fields:
+        columns.setdefault(slug(f["name"]), spark_type(f["type"], f["length"], f["decimals"]))
+    schema = ", ".join(["_member string", "_record long"] + [f"`{c}` {t}" for c, t in columns.items()])
+    keyed = members.select(F.concat_ws("!", "archive", "member").alias("member_key"), "content")
+    return keyed.mapInPandas(_records(list(columns.items())), schema)

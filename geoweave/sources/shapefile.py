@@ -1,0 +1,68 @@
+"""Shapefile records (.shp) decoded on executors and paired with attributes.
+
+Each record's shape becomes ``array<array<struct<x,y>>>`` (rings of
+vertices, in stored order) with its shape type; null shapes get a null
+``parts``.  Shapes pair with the DBF record of the same index and base name
+in the same archive, so a footprint keeps its attributes.
+"""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from geoweave.sources.dbf import read_dbf
+
+SHAPE_SCHEMA = ("_member string, _record long, shape_type int, "
+                "parts array<array<struct<x:double,y:double>>>")
+
+POLYGON = 5
+
+
+def decode_shapes(content: bytes):
+    """Yield (index, shape_type, rings) for every record of a .shp file."""
+    file_len = struct.unpack(">i", content[24:28])[0] * 2
+    pos, index = 100, 0
+    while pos + 8 <= min(file_len, len(content)):
+        length = struct.unpack(">i", content[pos + 4:pos + 8])[0] * 2
+        body = content[pos + 8:pos + 8 + length]
+        shape_type = struct.unpack("<i", body[:4])[0] if len(body) >= 4 else 0
+        rings = None
+        if shape_type == POLYGON:
+            n_parts, n_points = struct.unpack("<ii", body[36:44])
+            starts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts]))
+            base = 44 + 4 * n_parts
+            coords = struct.unpack(f"<{2 * n_points}d", body[base:base + 16 * n_points])
+            bounds = starts + [n_points]
+            rings = [[{"x": coords[2 * k], "y": coords[2 * k + 1]} for k in range(bounds[i], bounds[i + 1])]
+                     for i in range(n_parts)]
+        yield index, shape_type, rings
+        index += 1
+        pos += 8 + length
+
+
+def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for member, content in zip(batch["member_key"], batch["content"]):
+            rows = [(member, i, t, r) for i, t, r in decode_shapes(content)]
+            yield pd.DataFrame(rows, columns=["_member", "_record", "shape_type", "parts"])
+
+
+def read_shapes(members: DataFrame) -> DataFrame:
+    """(member base, record index, shape_type, parts) for every .shp member."""
+    shp = members.where(F.col("suffix") == ".shp").select(
+        F.concat_ws("!", "archive", F.regexp_replace("member", r"\.[^.]+$", "")).alias("member_key"), "content")
+    return shp.mapInPandas(_shapes, SHAPE_SCHEMA)
+
+
+def read_shapefiles(members: DataFrame) -> DataFrame:
+    """Shapes paired with their attribute records (same archive, base name and index)."""
+    shapes = read_shapes(members)
+    dbf = members.where(F.col("suffix") == ".dbf")
+    attrs = read_dbf(dbf).withColumn("_member", F.regexp_replace("_member", r"\.[^.]+$", ""))
+    return (shapes.join(attrs, ["_member", "_record"], "left")
+            .drop("_member", "_record"))
