@@ -54,7 +54,8 @@ def exact_text_matches(messy: DataFrame, gazetteer: DataFrame, confidence: float
                   .select(F.col("complete_address").alias("_a"),
                           F.col("p.id").alias("gazetteer_id"), F.col("p.address_id").alias("address_id")))
     pending = (messy.where(F.col("address_id").isNull())
-               .select("record_id", normalize_address("complete_address").alias("_a")))
+               .select("record_id", normalize_address("complete_address").alias("_a"))
+               .where(F.col("_a") != ""))
     return (pending.join(best_point, "_a")
             .select("record_id", "gazetteer_id", "address_id", F.lit(confidence).alias("confidence")))
 

@@ -136,8 +136,9 @@ def infer_types(exports: DataFrame, columns=LICENSE_COLUMNS) -> DataFrame:
     checks = value_checks(F.col("v"))
     flags = (long_form.groupBy("export_id", "position")
              .agg(*[F.bool_and(checks[t]).alias(t) for t in TYPE_ORDER[:-1]]))
-    slots = (exports.where(F.col("record_no") == 0).select("export_id")
-             .crossJoin(F.broadcast(exports.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("position")))))
+    slots = (exports.where(F.col("record_no") == 0)
+             .select("export_id", F.posexplode(F.array(*[F.lit(c) for c in columns])).alias("position", "_name"))
+             .select("export_id", F.col("position").cast("int").alias("position")))
     names = F.array(*[F.lit(c) for c in columns])
     joined = slots.join(flags, ["export_id", "position"], "left")
     chosen = F.lit("string")

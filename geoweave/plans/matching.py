@@ -108,15 +108,24 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
     """
     linkable = gazetteer.where(F.col("address_id").isNotNull())
     g = prepare_gazetteer(linkable, model)
-    with_text = spread(records).withColumn("_query", F.when(F.col("address_id").isNull(),
-                                                    normalize_address(address_col)))
+    # Blank addresses get no text key: they cannot match and would otherwise
+    # all meet in one reducer.
+    with_text = spread(records).withColumn("_query", F.when(
+        F.col("address_id").isNull(), F.nullif(normalize_address(address_col), F.lit(""))))
     texts = with_text.where(F.col("_query").isNotNull()).select(F.col("_query").alias("query"))
     matches = best_matches(prepare_queries(texts, model), g, model, n).where(
         F.col("confidence") > F.lit(threshold))
     winners = matches.where(F.col("rank") == 1).select(
         F.col("query").alias("_query"), "gazetteer_id",
         F.col("address_id").alias("winner_address_id"), F.col("confidence").alias("winner_confidence"))
-    linked = apply_links(with_text, winners, "_query").drop("_query", "gazetteer_id")
+    # Only rows waiting for a link join the winners; rows already linked have
+    # no text key and pass straight through, so they never meet in one
+    # reducer as a block of null keys.
+    pending = with_text.where(F.col("_query").isNotNull())
+    done = with_text.where(F.col("_query").isNull())
+    linked = (apply_links(pending, winners, "_query")
+              .unionByName(done.withColumn("gazetteer_id", F.lit(None).cast("long")))
+              .drop("_query", "gazetteer_id"))
     record_matches = (with_text.where(F.col("_query").isNotNull()).select(key, "_query")
                       .join(matches.withColumnRenamed("query", "_query"), "_query")
                       .select(F.col(key).alias("messy_id"), F.col("gazetteer_id").alias("canonical_id"),
