@@ -280,3 +280,37 @@ SELECT export_id, license_id, count(*) AS record_count
 FROM ({PARSED_LICENSES_SQL})
 GROUP BY export_id, license_id HAVING license_id IS NULL OR count(*) > 1
 """
+
+_V = "coalesce(v, '')"
+_NC = f"replace({_V}, ',', '')"
+_DUCK_TS = ("coalesce(try_strptime(v, '%Y-%m-%d %H:%M:%S'), try_strptime(v, '%Y-%m-%d %H:%M'), "
+            "try_strptime(v, '%m/%d/%Y %H:%M:%S'), try_strptime(v, '%m/%d/%Y %H:%M'), "
+            "try_strptime(v, '%Y-%m-%d'), try_strptime(v, '%m/%d/%Y'))")
+_DUCK_OK_DATE = (f"(regexp_matches(v, '{_DATE}') AND {_DUCK_TS} IS NOT NULL "
+                 f"AND CAST({_DUCK_TS} AS DATE) <> DATE '{SENTINEL_DATE}')")
+
+INFERRED_TYPES_SQL = f"""
+WITH p AS ({PARSED_LICENSES_SQL}),
+v AS (
+  SELECT export_id, pos - 1 AS position, coalesce(vals[pos], '') AS v
+  FROM (SELECT export_id, [{", ".join(LICENSE_COLUMNS)}] AS vals FROM p), range(1, {len(LICENSE_COLUMNS) + 1}) t(pos)
+),
+f AS (
+  SELECT export_id, position,
+    bool_and(lower(v) IN ({", ".join(repr(w) for w in TRUE_WORDS + FALSE_WORDS)})) AS b,
+    bool_and(v = '' OR (regexp_matches({_NC}, '{_INTEGER}')
+             AND (NOT starts_with({_NC}, '0') OR TRY_CAST({_NC} AS BIGINT) = 0))) AS i,
+    bool_and(v = '' OR regexp_matches({_NC}, '{_FLOAT}')) AS fl,
+    bool_and(v = '' OR (regexp_matches(v, '{_DATETIME}') AND {_DUCK_OK_DATE}
+             AND date_trunc('day', {_DUCK_TS}) <> {_DUCK_TS})) AS dtm,
+    bool_and(v = '' OR {_DUCK_OK_DATE}) AS d
+  FROM v GROUP BY export_id, position
+),
+s AS (SELECT export_id, CAST(pos - 1 AS INTEGER) AS position
+      FROM license_exports, range(1, {len(LICENSE_COLUMNS) + 1}) t(pos) WHERE record_no = 0)
+SELECT s.export_id, s.position, [{", ".join(repr(c) for c in LICENSE_COLUMNS)}][s.position + 1] AS column_name,
+  CASE WHEN coalesce(b, true) THEN 'boolean' WHEN coalesce(i, true) THEN 'integer'
+       WHEN coalesce(fl, true) THEN 'float' WHEN coalesce(dtm, true) THEN 'datetime'
+       WHEN coalesce(d, true) THEN 'date' ELSE 'string' END AS inferred_type
+FROM s LEFT JOIN f ON f.export_id = s.export_id AND f.position = s.position
+"""

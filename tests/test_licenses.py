@@ -16,6 +16,7 @@ CASES = [
     (jobs.slugify_headers, lic.HEADER_SLUGS_SQL),
     (jobs.compose_license_addresses, lic.COMPOSED_LICENSE_ADDRESSES_SQL),
     (jobs.license_key_violations, lic.KEY_VIOLATIONS_SQL),
+    (jobs.infer_column_types, lic.INFERRED_TYPES_SQL),
 ]
 
 

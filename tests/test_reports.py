@@ -39,6 +39,22 @@ def test_matches_reference_sql(spark, sf_small, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
-    if job is jobs.build_gazetteer:
-        pytest.skip("the odd tables repeat keys; the build must refuse them (tested separately)")
     assert_same(job(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_build_refuses_repeated_objectid(spark, sf_tiny):
+    from geoweave.operators.keys import KeyViolation
+    points = jobs._points(spark, sf_tiny)
+    with pytest.raises(KeyViolation):
+        gz.build_gazetteer(points.unionByName(points.limit(1)))
+
+
+def test_write_gazetteer_keeps_previous_table_on_failure(spark, sf_tiny, scratch_dir):
+    from geoweave.operators.keys import KeyViolation
+    points = jobs._points(spark, sf_tiny)
+    path = f"{scratch_dir}/gazetteer"
+    first = gz.write_gazetteer(points, path)
+    assert len(first.columns) == 56 and first.count() == points.count()
+    with pytest.raises(KeyViolation):
+        gz.write_gazetteer(points.unionByName(points.limit(1)), path)
+    assert spark.read.parquet(path).count() == points.count()
