@@ -35,8 +35,13 @@ def prepare_gazetteer(gazetteer: DataFrame, model: MatchModel) -> DataFrame:
 
 
 def prepare_queries(texts: DataFrame, model: MatchModel, text_col: str = "query") -> DataFrame:
-    """Distinct non-blank normalised texts with components and block keys."""
-    distinct = texts.select(F.col(text_col).alias("query")).where(F.col("query") != "").distinct()
+    """Distinct normalised texts with components and block keys.
+
+    A blank text parses to no components and so gets no keys; it is left to
+    fall out at the key explode rather than filtered here, because a filter
+    on the text would be pushed into the scan and normalise every row twice.
+    """
+    distinct = texts.select(F.col(text_col).alias("query")).distinct()
     return (with_address_components(distinct, "query", "q_comp")
             .withColumn("keys", key_array(model.rules, F.col("q_comp"))))
 

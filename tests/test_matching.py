@@ -136,3 +136,31 @@ def test_key_array_skips_blank_components(spark):
     df = spark.createDataFrame([("lakeport, il 60402",)], "a string")
     keys = with_address_components(df, "a", "c").select(key_array(list(RULE_POOL), F.col("c")).alias("k")).first()["k"]
     assert all(not k.startswith("num") for k in keys)
+
+
+def test_link_run_versions_and_matches_file(spark, scratch_dir):
+    from geoweave.operators.versions import committed_versions, read_latest, write_version
+    from geoweave.plans.linking import link_table
+    root = f"{scratch_dir}/messy-versions"
+    messy = spark.createDataFrame(
+        [(i, q, None, None) for i, q in enumerate(QUERIES)] + [(100, "100 n elm st", 999, 0.85)],
+        "record_id long, complete_address string, address_id long, match_confidence double")
+    write_version(messy, root, "loaded")
+    first = link_table(spark, root, _gazetteer(spark), STARTER_MODEL)
+    assert first["version"] == 2 and first["just_linked"] > 0
+    files = spark.read.schema("messy_id long, canonical_id long, confidence double").csv(
+        f"{root}/_matches/from-version-1")
+    assert files.count() > 0 and files.where(F.col("confidence") <= 0.8).count() == 0
+    second = link_table(spark, root, _gazetteer(spark), STARTER_MODEL)
+    assert second["just_linked"] == 0
+    assert committed_versions(spark, root) == [1, 2, 3]
+    assert read_latest(spark, root).count() == messy.count()
+
+
+def test_gazetteer_index_carries_fingerprint(spark, sf_tiny, scratch_dir):
+    from geoweave.plans import gazetteer as gz
+    gz.write_gazetteer(jobs._points(spark, sf_tiny), f"{scratch_dir}/gz", STARTER_MODEL, f"{scratch_dir}/gz-index")
+    index = spark.read.parquet(f"{scratch_dir}/gz-index")
+    assert index.count() > 0
+    assert {r["model_fingerprint"] for r in index.select("model_fingerprint").distinct().collect()} == {
+        STARTER_MODEL.fingerprint}
