@@ -65,3 +65,14 @@ def write_back_exact_text_links(messy: DataFrame, gazetteer: DataFrame) -> DataF
     winners = pick_winners(exact_text_matches(messy, gazetteer))
     return (apply_links(messy.select("record_id", "address_id", "match_confidence"), winners)
             .select("record_id", "address_id", "match_confidence", "gazetteer_id"))
+
+
+def write_back_to_new_version(spark, root: str, gazetteer: DataFrame) -> int:
+    """Apply exact-text winners to the latest committed version under ``root``
+    and commit the result as the next version; the version read is never
+    overwritten.  Returns the new version number."""
+    from geoweave.operators.versions import read_latest, write_version
+    current = read_latest(spark, root)
+    winners = pick_winners(exact_text_matches(current, gazetteer))
+    updated = apply_links(current, winners).drop("gazetteer_id")
+    return write_version(updated, root, note="exact-text write-back")

@@ -164,3 +164,38 @@ def test_gazetteer_index_carries_fingerprint(spark, sf_tiny, scratch_dir):
     assert index.count() > 0
     assert {r["model_fingerprint"] for r in index.select("model_fingerprint").distinct().collect()} == {
         STARTER_MODEL.fingerprint}
+
+
+def test_geocode_response_envelopes(spark):
+    import json
+    reqs = spark.createDataFrame([(1, "100 n elm st"), (1, "100 n elm st"), (2, None), (3, ""), (4, "   "),
+                                  (5, "999 nowhere rd")], "request_id long, address string")
+    g = _gazetteer(spark).withColumn("edited", F.to_date(F.lit("2024-03-05")))
+    rows = {r["request_id"]: r for r in __import__("geoweave.plans.geocoding", fromlist=["x"])
+            .responses(reqs, g, STARTER_MODEL).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    for rid in (2, 3):
+        body = json.loads(rows[rid]["response"])
+        assert body == {"status": "error", "message": "address is required"} and rows[rid]["match_count"] == 0
+    for rid in (4, 5):
+        body = json.loads(rows[rid]["response"])
+        assert body["status"] == "ok" and body["matches"] == [] and rows[rid]["match_count"] == 0
+    body = json.loads(rows[1]["response"])
+    assert rows[1]["match_count"] == len(body["matches"]) >= 1
+    first = body["matches"][0]
+    assert first["id"] == 1 and first["edited"] == "2024-03-05" and "address_id" in first
+    assert [m["confidence"] for m in body["matches"]] == sorted((m["confidence"] for m in body["matches"]), reverse=True)
+
+
+def test_write_back_commits_a_new_version(spark, sf_tiny, scratch_dir):
+    from geoweave.operators.links import write_back_to_new_version
+    from geoweave.operators.versions import committed_versions, read_latest, write_version
+    root = f"{scratch_dir}/write-back"
+    messy = jobs._messy(spark, sf_tiny)
+    write_version(messy, root, "loaded")
+    v = write_back_to_new_version(spark, root, jobs._gazetteer(spark, sf_tiny))
+    assert v == 2 and committed_versions(spark, root) == [1, 2]
+    assert spark.read.parquet(f"{root}/v=1").count() == messy.count() == read_latest(spark, root).count()
+    kept = read_latest(spark, root).join(messy.where(F.col("address_id").isNotNull())
+                                         .select("record_id", F.col("address_id").alias("a0")), "record_id")
+    assert kept.where(F.col("address_id") != F.col("a0")).count() == 0
