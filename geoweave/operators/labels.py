@@ -105,3 +105,24 @@ SELECT CAST(l.round AS INTEGER) AS round, count(*) AS label_events,
        count(DISTINCT labeller) AS labellers
 FROM labelled_pairs l GROUP BY l.round
 """
+
+
+def read_training_file(spark, path: str):
+    """Labelled pairs from a training file written by ``write_training_file``.
+
+    Returns (messy_address, canonical_address, label) rows; a missing file
+    reads as no labels.
+    """
+    schema = "`match` array<array<string>>, `distinct` array<array<string>>"
+    empty = spark.createDataFrame([], "messy_address string, canonical_address string, label string")
+    try:
+        obj = spark.read.schema(schema).option("multiLine", "true").json(path)
+    except Exception:
+        return empty
+    parts = []
+    for label in LABELS:
+        parts.append(obj.select(F.explode_outer(F.col(label)).alias("p"))
+                     .where(F.col("p").isNotNull())
+                     .select(F.col("p")[0].alias("messy_address"), F.col("p")[1].alias("canonical_address"),
+                             F.lit(label).alias("label")))
+    return parts[0].unionByName(parts[1])

@@ -58,3 +58,36 @@ def test_write_gazetteer_keeps_previous_table_on_failure(spark, sf_tiny, scratch
     with pytest.raises(KeyViolation):
         gz.write_gazetteer(points.unionByName(points.limit(1)), path)
     assert spark.read.parquet(path).count() == points.count()
+
+
+def test_training_file_round_trip(spark, sf_small, scratch_dir):
+    merged = lab.merge_labels(jobs._labels(spark, sf_small))
+    path = f"{scratch_dir}/training-file"
+    lab.write_training_file(merged, path)
+    back = lab.read_training_file(spark, path)
+    want = sorted(tuple(r) for r in merged.select("messy_address", "canonical_address", "label").collect())
+    assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_csv_files_read_like_records(spark, scratch_dir):
+    import os
+    from geoweave.plans import licenses as lic
+    from geoweave.sources.csv_files import read_csv
+    # Made-up license rows for the test, with quoting, an empty and a quoted-empty field.
+    text = ('License ID,Street Name,Fee Paid ($)\n'
+            '1,"OAK, PARK",10\n'
+            '2,,"1,234.50"\n'
+            '3,"",x\n')
+    folder = os.path.join(scratch_dir, "csv-files")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write(text)
+    df = read_csv(spark, folder)
+    assert df.columns == ["license_id", "street_name", "fee_paid"]
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("1", "OAK, PARK", "10"), ("2", None, "1,234.50"), ("3", None, "x")]
+    recs = spark.createDataFrame([(1, i, line) for i, line in enumerate(text.strip().split("\n"))],
+                                 "export_id long, record_no long, record string")
+    parsed = lic.parse_records(recs, ["license_id", "street_name", "fee_paid"]).select(
+        "license_id", "street_name", "fee_paid")
+    assert sorted(tuple(r) for r in parsed.collect()) == rows
