@@ -199,3 +199,31 @@ def test_write_back_commits_a_new_version(spark, sf_tiny, scratch_dir):
     kept = read_latest(spark, root).join(messy.where(F.col("address_id").isNotNull())
                                          .select("record_id", F.col("address_id").alias("a0")), "record_id")
     assert kept.where(F.col("address_id") != F.col("a0")).count() == 0
+
+
+def test_hot_address_links_every_copy_alike(spark):
+    # Made-up records: one address holds a third of the rows, with blank and linked rows mixed in.
+    hot = [(i, "  100 N ELM ST  LAKEPORT, IL", None, None) for i in range(60)]
+    rest = [(100 + i, q, None, None) for i, q in enumerate(QUERIES * 12)]
+    linked = [(1000 + i, "102 n elm st", 502, 0.9) for i in range(60)]
+    messy = spark.createDataFrame(hot + rest + linked,
+                                  "record_id long, complete_address string, address_id long, match_confidence double")
+    out, _ = mt.link_records(messy, _gazetteer(spark), STARTER_MODEL)
+    rows = {r["record_id"]: r for r in out.collect()}
+    assert len(rows) == messy.count()
+    hot_links = {(rows[i]["address_id"], rows[i]["match_confidence"]) for i in range(60)}
+    assert len(hot_links) == 1 and next(iter(hot_links))[0] == 501
+    assert all(rows[1000 + i]["address_id"] == 502 and rows[1000 + i]["match_confidence"] == 0.9 for i in range(60))
+
+
+def test_links_ignore_partitioning(spark, sf_tiny):
+    messy, g = jobs._messy(spark, sf_tiny), jobs._gazetteer(spark, sf_tiny)
+    base = sorted(tuple(r) for r in mt.link_records(messy, g, STARTER_MODEL)[0].collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        again = sorted(tuple(r) for r in mt.link_records(messy.repartition(5), g.repartition(2),
+                                                         STARTER_MODEL)[0].collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == base
