@@ -50,9 +50,9 @@ def _alternation(words) -> str:
     return "|".join(sorted((w.replace("#", "\\#") for w in words), key=lambda w: (-len(w), w)))
 
 
-# A locality word is any token that is not a street type, so a city never
-# swallows the end of the street.
-_CITY_WORD = rf"(?!(?:{_alternation(STREET_TYPES)})(?: |$))[a-z0-9-]+"
+# A locality word is any token (accented letters included) that is not a
+# street type, so a city never swallows the end of the street.
+_CITY_WORD = rf"(?!(?:{_alternation(STREET_TYPES)})(?: |$))[^ ]+"
 
 _PATTERN = (
     r"^(\d+)([a-z]?)(?:-(\d+)[a-z]?)?"                               # number, suffix, range end

@@ -25,6 +25,7 @@ PARSE_CASES = [
     ("12%20s%20south shore dr", {"direction": "s", "street": "south shore", "street_type": "dr"}),
     ("11420 s linden ln # 5", {"unit_id": "5", "street_type": "ln"}),
     ("lakeport, il 60402", {"number": "", "number_low": None}),
+    ("10187 s ridge ave montaña park, il 60494", {"street_key": "ridge", "street_type": "ave", "city": "montaña park"}),
 ]
 
 
