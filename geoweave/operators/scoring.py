@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 FEATURES = [
     "number_equal", "number_in_range", "number_conflict", "number_suffix_conflict",
     "direction_equal", "direction_conflict",
-    "street_similarity", "street_equal", "street_prefix", "street_number_conflict",
+    "street_similarity", "street_equal", "street_squeezed_equal", "street_soundex_equal",
+    "street_prefix", "street_number_conflict",
     "type_equal", "type_conflict",
     "unit_equal", "unit_conflict",
     "zip_equal", "zip_conflict",
@@ -42,6 +43,8 @@ def feature_columns(m: Column, c: Column) -> dict[str, Column]:
     sim = F.when(longest > 0, F.lit(1.0) - F.levenshtein(mk, ck) / longest).otherwise(F.lit(0.0))
     prefix = _present(mk, ck) & (mk != ck) & (F.startswith(mk, ck) | F.startswith(ck, mk))
     numeric = mk.rlike("^[0-9]+$") & ck.rlike("^[0-9]+$")
+    # Doubled or tripled letters are a common typo: compare with runs squeezed.
+    squeezed = F.regexp_replace(mk, r"(.)\1+", "$1") == F.regexp_replace(ck, r"(.)\1+", "$1")
 
     def eq(a, b):
         return _flag(_present(a, b) & (a == b))
@@ -58,6 +61,8 @@ def feature_columns(m: Column, c: Column) -> dict[str, Column]:
         "direction_conflict": conflict(m["direction"], c["direction"]),
         "street_similarity": sim,
         "street_equal": eq(mk, ck),
+        "street_squeezed_equal": _flag(_present(mk, ck) & (mk != ck) & squeezed),
+        "street_soundex_equal": _flag(_present(mk, ck) & ~numeric & (F.soundex(mk) == F.soundex(ck))),
         "street_prefix": _flag(prefix),
         "street_number_conflict": _flag(numeric & (mk != ck)),
         "type_equal": eq(m["street_type"], c["street_type"]),
