@@ -139,7 +139,8 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
 
 
 def geocode(requests: DataFrame, gazetteer: DataFrame, model: MatchModel,
-            threshold: float = GEOCODE_THRESHOLD, n: int = TOP_N) -> DataFrame:
+            threshold: float = GEOCODE_THRESHOLD, n: int = TOP_N,
+            prepared: DataFrame | None = None) -> DataFrame:
     """Up to ``n`` gazetteer matches at or above ``threshold`` per request.
 
     ``requests`` has request_id and address, one row per request.  Returns
