@@ -102,17 +102,36 @@ def block_size_profile(messy: DataFrame, gazetteer: DataFrame, model: MatchModel
             .withColumn("rule", F.split("block_key", r"\|")[0]))
 
 
+def write_prepared_gazetteer(gazetteer: DataFrame, model: MatchModel, path: str) -> None:
+    """Store the parsed, keyed gazetteer with the model's fingerprint for reuse."""
+    (prepare_gazetteer(gazetteer, model).withColumn("model_fingerprint", F.lit(model.fingerprint))
+     .write.mode("overwrite").parquet(path))
+
+
+def read_prepared_gazetteer(spark, path: str, model: MatchModel) -> DataFrame:
+    """A stored prepared gazetteer, refused unless it was keyed under ``model``."""
+    stored = spark.read.parquet(path)
+    prints = [r[0] for r in stored.select("model_fingerprint").distinct().limit(2).collect()]
+    if prints != [model.fingerprint]:
+        raise ValueError(f"gazetteer index at {path} was built for model {prints}, not {model.fingerprint}")
+    return stored.drop("model_fingerprint")
+
+
 def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
                  key: str = "record_id", address_col: str = "complete_address",
-                 threshold: float = LINK_THRESHOLD, n: int = TOP_N) -> tuple[DataFrame, DataFrame]:
+                 threshold: float = LINK_THRESHOLD, n: int = TOP_N,
+                 prepared: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Link unlinked records; returns (records with links, top-n matches above threshold).
 
     Rows already linked keep address_id and match_confidence.  An unlinked
     row takes the rank-1 match when its confidence is strictly above
     ``threshold``.  Only gazetteer rows with an address id can be linked to.
+    ``prepared`` is a stored ``prepare_gazetteer`` output for this model.
     """
-    linkable = gazetteer.where(F.col("address_id").isNotNull())
-    g = prepare_gazetteer(linkable, model)
+    if prepared is not None:
+        g = prepared.where(F.col("address_id").isNotNull())
+    else:
+        g = prepare_gazetteer(gazetteer.where(F.col("address_id").isNotNull()), model)
     # Blank addresses get no text key: they cannot match and would otherwise
     # all meet in one reducer.
     with_text = spread(records).withColumn("_query", F.when(

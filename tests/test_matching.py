@@ -228,3 +228,16 @@ def test_links_ignore_partitioning(spark, sf_tiny):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_stored_gazetteer_index_links_the_same(spark, sf_tiny, scratch_dir):
+    messy, g = jobs._messy(spark, sf_tiny), jobs._gazetteer(spark, sf_tiny)
+    path = f"{scratch_dir}/prepared-gazetteer"
+    mt.write_prepared_gazetteer(g, STARTER_MODEL, path)
+    prepared = mt.read_prepared_gazetteer(spark, path, STARTER_MODEL)
+    a = sorted(tuple(r) for r in mt.link_records(messy, g, STARTER_MODEL)[0].collect())
+    b = sorted(tuple(r) for r in mt.link_records(messy, g, STARTER_MODEL, prepared=prepared)[0].collect())
+    assert a == b
+    other = MatchModel(("num",), STARTER_MODEL.weights, STARTER_MODEL.intercept)
+    with pytest.raises(ValueError):
+        mt.read_prepared_gazetteer(spark, path, other)
