@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 
-def text_ranges(texts: Sequence[str], max_chars: int = 6_000_000) -> Iterator[tuple[int, int]]:
+def text_ranges(texts: Sequence[str], max_chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of whole texts of about ``max_chars`` characters.
 
     A single longer text is a run of its own, so nothing is cut or left out;
