@@ -79,9 +79,9 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     usable = lambda df: df.select("id", "vector").where(
         "id is not null and vector is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     vectors, queries = usable(vectors), usable(queries)
-    blocks = vectors.count() // BLOCK + 1
+    blocks, asked_blocks = vectors.count() // BLOCK + 1, queries.count() // QUERY_BLOCK + 1
     # One row for each pair of blocks, met by the number of the block of vectors.
-    asked = (pack(queries, queries.count() // QUERY_BLOCK + 1)
+    asked = (pack(queries, asked_blocks)
              .select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
 
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,6 +91,8 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 found = best_of_block(matrix(row.queries, width), np.array(row.query_ids), matrix(row.vectors, width), np.array(row.ids), k)
                 yield pd.DataFrame(found, columns=["query_id", "id", "score"])
 
-    best = asked.join(pack(vectors, blocks), "block").mapInPandas(nearest, "query_id long, id long, score double")
+    # Each pair is work for a task of its own, small as its rows are.
+    pairs = asked.join(pack(vectors, blocks), "block").repartition(blocks * asked_blocks)
+    best = pairs.mapInPandas(nearest, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
