@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from geoweave.llm.words import distinct, gather, text_ranges
+from geoweave.llm.words import distinct, gather, limit_batches, text_ranges
 
 
 def default_tokenizer() -> str:
@@ -34,7 +34,7 @@ def default_tokenizer() -> str:
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?:;]?)")
 
 # Encodings that a worker keeps from batch to batch.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 class Encoder:
@@ -97,7 +97,7 @@ class Encoder:
         letters of the current path.
         """
         vocab, apart, suffix = self.vocab, self.apart, self.end
-        if len(apart) > 1_000_000:
+        if len(apart) > 500_000:
             apart.clear()
         out: dict[str, tuple[int, ...]] = {}
         path, tokens, sizes = "", [-1], [0]
@@ -193,6 +193,8 @@ def encode(text: str | Column, tokenizer: str | None = None) -> Column:
     """
     path = tokenizer or default_tokenizer()
 
+    limit_batches()
+
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         return encoder(path).encode(pc.fill_null(texts, "").to_pylist())
@@ -204,6 +206,8 @@ def decode(ids: str | Column, tokenizer: str | None = None) -> Column:
     """string: the text of each list of token ids, special tokens included; null for null."""
     path = tokenizer or default_tokenizer()
 
+    limit_batches()
+
     @F.arrow_udf("string")
     def token_text(lists: pa.Array) -> pa.Array:
         whole = pa.ListArray.from_arrays(*_dense(lists))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.samples import held_out, labelled_texts
-from geoweave.llm.words import distinct, text_ranges
+from geoweave.llm.words import distinct, limit_batches, text_ranges
 
 UNDETERMINED = "und"
 # Runs of letters; longer runs than MAX_BYTES bytes are read in pieces.
@@ -177,6 +177,7 @@ def identify(text: str | Column, tagger: ByteTagger | None) -> Column:
     ``und`` with score 0 if the text is null or has no letter, or if there was
     nothing to learn from; of equal languages, the first by name.
     """
+    limit_batches()
 
     @F.pandas_udf("language string, score double")
     def language_of(texts: pd.Series) -> pd.DataFrame:

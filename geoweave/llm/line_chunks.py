@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.tables import small_side, store
+from geoweave.llm.words import limit_batches
 
 # A boundary stands after one in so many pairs of lines.
 SPACING = 3
@@ -46,6 +47,7 @@ def cut(text: str) -> list[str]:
 
 def chunks_of(text: Column) -> Column:
     """array<string>: the chunks of each text; null for null."""
+    limit_batches()
 
     @F.pandas_udf("array<string>")
     def chunks(texts: pd.Series) -> pd.Series:
@@ -88,6 +90,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
 def without(text: Column, places: Column) -> Column:
     """The text less the chunks at these places; a text that isn't cut isn't read."""
+    limit_batches()
 
     @F.pandas_udf("string")
     def rest_of(texts: pd.Series, gone: pd.Series) -> pd.Series:

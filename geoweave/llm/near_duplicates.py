@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from geoweave.llm.components import connected_components
 from geoweave.llm.tables import small_side, store
-from geoweave.llm.words import distinct, text_ranges
+from geoweave.llm.words import distinct, limit_batches, text_ranges
 
 SHINGLE = 5
 # At a similarity of 0.75, one pair in 300,000 shares none of 64 bands of 6 bins.
@@ -104,6 +104,7 @@ def lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 def sketch(text: Column) -> Column:
     """struct<n, set_id, buckets array<long>>; a text without words has n = 0, no set_id and no buckets."""
+    limit_batches()
 
     @F.arrow_udf("struct<n: bigint, set_id: bigint, buckets: array<bigint>>")
     def sketch_of(texts: pa.Array) -> pa.Array:
@@ -118,6 +119,7 @@ def sketch(text: Column) -> Column:
 
 def shingled(text: Column) -> Column:
     """struct<set_id, shingles array<long>> of each text with words."""
+    limit_batches()
 
     @F.arrow_udf("struct<set_id: bigint, shingles: array<bigint>>")
     def shingles_of(texts: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.samples import held_out, labelled_texts
-from geoweave.llm.words import distinct, text_ranges
+from geoweave.llm.words import distinct, limit_batches, text_ranges
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
@@ -151,6 +151,7 @@ def judge(text: str | Column, field: ToxicField) -> Column:
     Offsets count characters of the lower-cased text, end exclusive.  Null,
     empty and wordless texts score 0 and have no spans.
     """
+    limit_batches()
 
     @F.pandas_udf("score double, spans array<struct<start: int, end: int, probability: double>>")
     def toxicity_of(texts: pd.Series) -> pd.DataFrame:

@@ -6,6 +6,21 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
+
+ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+MOST_TEXTS = 500
+
+
+def limit_batches() -> None:
+    """Let the session hand Python at most MOST_TEXTS rows at a time.
+
+    Spark's default of 10,000 suits narrow rows; as many whole texts, held on
+    both sides of the exchange, take hundreds of megabytes in every task.
+    """
+    spark = SparkSession.active()
+    if not 0 < int(spark.conf.get(ROWS_PER_BATCH)) <= MOST_TEXTS:
+        spark.conf.set(ROWS_PER_BATCH, MOST_TEXTS)
 
 
 def text_ranges(texts: Sequence[str], max_chars: int = 2_000_000) -> Iterator[tuple[int, int]]:
