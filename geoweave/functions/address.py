@@ -1,7 +1,7 @@
 """Address components from a free-text address, as column expressions.
 
 An address string is first put into a parse form (lower case, punctuation
-to spaces, '+' and '%20' read as spaces, single spaces), then one anchored
+to spaces, single spaces; nothing is URL-decoded), then one anchored
 regular expression splits it into components.  The expression runs once per
 row through ``regexp_replace``, which writes the captured groups into one
 '|'-separated string that ``split`` turns into an array; ten separate
@@ -40,7 +40,18 @@ STREET_TYPES = {
 UNIT_WORDS = ["apt", "apartment", "unit", "ste", "suite", "rm", "room", "fl", "floor", "bldg", "#"]
 
 # States the locality part may end with.
-STATES = {"il": "il", "illinois": "il"}
+STATES = {name: short for short, name in (
+    ("al", "alabama"), ("ak", "alaska"), ("az", "arizona"), ("ar", "arkansas"), ("ca", "california"),
+    ("co", "colorado"), ("ct", "connecticut"), ("de", "delaware"), ("dc", "district of columbia"), ("fl", "florida"),
+    ("ga", "georgia"), ("hi", "hawaii"), ("id", "idaho"), ("il", "illinois"), ("in", "indiana"), ("ia", "iowa"),
+    ("ks", "kansas"), ("ky", "kentucky"), ("la", "louisiana"), ("me", "maine"), ("md", "maryland"),
+    ("ma", "massachusetts"), ("mi", "michigan"), ("mn", "minnesota"), ("ms", "mississippi"), ("mo", "missouri"),
+    ("mt", "montana"), ("ne", "nebraska"), ("nv", "nevada"), ("nh", "new hampshire"), ("nj", "new jersey"),
+    ("nm", "new mexico"), ("ny", "new york"), ("nc", "north carolina"), ("nd", "north dakota"), ("oh", "ohio"),
+    ("ok", "oklahoma"), ("or", "oregon"), ("pa", "pennsylvania"), ("ri", "rhode island"), ("sc", "south carolina"),
+    ("sd", "south dakota"), ("tn", "tennessee"), ("tx", "texas"), ("ut", "utah"), ("vt", "vermont"), ("va", "virginia"),
+    ("wa", "washington"), ("wv", "west virginia"), ("wi", "wisconsin"), ("wy", "wyoming"))}
+STATES |= {short: short for short in STATES.values()}
 
 COMPONENTS = ["number", "number_suffix", "range_end", "direction", "street", "street_type",
               "unit", "city", "state", "zip"]
@@ -51,7 +62,8 @@ def _alternation(words) -> str:
 
 
 # A locality word is any token (accented letters included) that is not a
-# street type, so a city never swallows the end of the street.
+# street type, so a city never swallows the end of the street.  Cities have up
+# to six words: an open-ended repeat would nest once per word of a long text.
 _CITY_WORD = rf"(?!(?:{_alternation(STREET_TYPES)})(?: |$))[^ ]+"
 
 _PATTERN = (
@@ -60,7 +72,7 @@ _PATTERN = (
     r"(.+?)"                                                         # street name
     rf"(?: ({_alternation(STREET_TYPES)})(?= |$))?"                  # street type
     rf"(?: ((?:{_alternation(UNIT_WORDS)}) ?[a-z0-9-]+|\d+(?:st|nd|rd|th) (?:fl|floor)))?"  # unit
-    rf"(?:(?: ({_CITY_WORD}(?: {_CITY_WORD})*?))? ({_alternation(STATES)}))?"  # city, state
+    rf"(?:(?: ({_CITY_WORD}(?: {_CITY_WORD}){{0,5}}?))? ({_alternation(STATES)}))?"  # city, state
     r"(?: (\d{5})(?:-?\d{4})?)?$"                                    # zip
 )
 _REPLACEMENT = "|".join(f"${i}" for i in range(1, len(COMPONENTS) + 1))
@@ -72,9 +84,8 @@ def _lookup(mapping: dict[str, str], c: Column) -> Column:
 
 
 def parse_form(c: Column) -> Column:
-    """Lower case, '+' / '%20' / punctuation as spaces, single-spaced, trimmed."""
+    """Lower case, punctuation as spaces, single-spaced, trimmed; '+' and '%20' stay."""
     s = F.lower(F.coalesce(c, F.lit("")))
-    s = F.regexp_replace(s, r"%20|\+", " ")
     s = F.regexp_replace(s, r"""[.,;:"'()|\\/]""", " ")
     s = F.regexp_replace(s, r"(\d)\s*-\s*(\d)", "$1-$2")
     s = F.regexp_replace(s, r"#\s*", "# ")
@@ -94,11 +105,11 @@ def _components(form: Column, groups: Column) -> Column:
         F.regexp_extract(parts["unit"], r"(\d+)(?:st|nd|rd|th) (?:fl|floor)$|([a-z0-9-]+)$", 0),
         r"(st|nd|rd|th) (fl|floor)$", "")
     number, end = parts["number"], parts["range_end"]
-    low = F.when(number != "", number.cast("long"))
+    low = F.when(number != "", number.try_cast("long"))
     # A short range end replaces the last digits of the start: 1106-08 -> 1108.
     high_text = F.when(end == "", number).when(F.length(end) >= F.length(number), end).otherwise(
         F.concat(number.substr(F.lit(1), F.length(number) - F.length(end)), end))
-    high = F.when(number != "", high_text.cast("long"))
+    high = F.when(number != "", high_text.try_cast("long"))
     return F.struct(*[parts[n].alias(n) for n in COMPONENTS],
                     street_key.alias("street_key"), unit_id.alias("unit_id"),
                     low.alias("number_low"), F.greatest(low, high).alias("number_high"))

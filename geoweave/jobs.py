@@ -26,7 +26,7 @@ from geoweave.operators.links import write_back_exact_text_links
 from geoweave.plans import gazetteer as gz
 from geoweave.plans import messy as ms
 from geoweave.plans import requests as rq
-from geoweave.sources.tables import (ADDRESS_POINTS, GEOCODE_REQUESTS, LABELLED_PAIRS, MESSY_RECORDS,
+from geoweave.sources.tables import (ADDRESS_POINTS, GEOCODE_REQUESTS, LABELLED_PAIRS, MESSY_RECORDS, table_path,
                                      read_table)
 
 
@@ -360,20 +360,30 @@ def link_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked.select("id", "complete_address", "address_id", "match_confidence")
 
 
+def parse_address_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of every messy address and of every gazetteer address, by table and row id."""
+    from geoweave.functions.address import with_address_components
+    messy = _messy(spark, tables_dir).select(
+        F.lit("messy_records").alias("table_name"), F.col("record_id").alias("id"), "complete_address")
+    points = _gazetteer(spark, tables_dir).select(
+        F.lit("address_points").alias("table_name"), F.col("id").cast("long").alias("id"), "complete_address")
+    return (with_address_components(messy.unionByName(points), "complete_address", "c")
+            .select("table_name", "id", "complete_address", "c.*"))
+
+
 # --- streaming ------------------------------------------------------------
 
 def geocode_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the request log through the geocoder and return all answers."""
     from geoweave.streaming import requests as st
     run = scratch_path(spark, "geocode-stream")
-    st.run_geocode_stream(spark, tables_dir, _gazetteer(spark, tables_dir), current_model(spark, tables_dir),
-                          f"{run}/out", f"{run}/checkpoint", file_glob=f"{GEOCODE_REQUESTS}.parquet")
+    st.run_geocode_stream(spark, table_path(tables_dir, GEOCODE_REQUESTS), _gazetteer(spark, tables_dir), current_model(spark, tables_dir),
+                          f"{run}/out", f"{run}/checkpoint")
     return st.stream_answers(spark, f"{run}/out")
 
 
 def request_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     from geoweave.streaming import requests as st
     run = scratch_path(spark, "hourly-volume")
-    st.run_hourly_volume(spark, tables_dir, f"{run}/out", f"{run}/checkpoint",
-                         file_glob=f"{GEOCODE_REQUESTS}.parquet")
+    st.run_hourly_volume(spark, table_path(tables_dir, GEOCODE_REQUESTS), f"{run}/out", f"{run}/checkpoint")
     return st.hourly_volume(spark, f"{run}/out")

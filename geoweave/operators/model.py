@@ -27,8 +27,8 @@ class MatchModel:
 
     def to_json(self) -> str:
         return json.dumps({"rules": list(self.rules),
-                           "weights": {k: round(float(v), 12) for k, v in sorted(self.weights.items())},
-                           "intercept": round(float(self.intercept), 12)}, sort_keys=True)
+                           "weights": {k: float(v) for k, v in sorted(self.weights.items())},
+                           "intercept": float(self.intercept)}, sort_keys=True)
 
     @property
     def fingerprint(self) -> str:

@@ -166,7 +166,7 @@ def geocode(requests: DataFrame, gazetteer: DataFrame, model: MatchModel,
     (request_id, rank, gazetteer_id, confidence); rank restarts at 1 after
     the threshold filter, in confidence order, ties to the lower id.
     """
-    g = prepare_gazetteer(gazetteer, model)
+    g = prepare_gazetteer(gazetteer, model) if prepared is None else prepared
     asked = spread(requests).select("request_id", normalize_address("address").alias("_query"))
     texts = asked.select(F.col("_query").alias("query"))
     matches = best_matches(prepare_queries(texts, model), g, model, n).where(

@@ -22,7 +22,11 @@ PARSE_CASES = [
     ("1106-08 s st louis ave 3rd floor", {"number_high": 1108, "street": "st louis", "unit_id": "3"}),
     ("12538 n 65th ct ste 12 westmere, il 60465", {"unit_id": "12", "city": "westmere", "zip": "60465"}),
     ("100 w civic center plz lakeport il 60401", {"street": "civic center", "street_type": "plz", "city": "lakeport"}),
-    ("12%20s%20south shore dr", {"direction": "s", "street": "south shore", "street_type": "dr"}),
+    ("12 s south shore dr", {"direction": "s", "street": "south shore", "street_type": "dr"}),
+    ("12%20s+elm", {"number": "", "street": "12%20s+elm"}),
+    ("100 n elm st milwaukee, wi 53202", {"street": "elm", "street_type": "st", "city": "milwaukee", "state": "wi", "zip": "53202"}),
+    ("5 main st new york new york", {"street": "main", "city": "new york", "state": "ny"}),
+    ("123456789012345678901234567890 elm st", {"street": "elm", "number_low": None}),
     ("11420 s linden ln # 5", {"unit_id": "5", "street_type": "ln"}),
     ("lakeport, il 60402", {"number": "", "number_low": None}),
     ("10187 s ridge ave montaña park, il 60494", {"street_key": "ridge", "street_type": "ave", "city": "montaña park"}),
@@ -241,3 +245,9 @@ def test_stored_gazetteer_index_links_the_same(spark, sf_tiny, scratch_dir):
     other = MatchModel(("num",), STARTER_MODEL.weights, STARTER_MODEL.intercept)
     with pytest.raises(ValueError):
         mt.read_prepared_gazetteer(spark, path, other)
+
+
+def test_address_of_very_many_words(spark):
+    text = "12 " + "elm " * 20_000
+    df = spark.createDataFrame([(text,)], "complete_address string")
+    assert with_address_components(df, "complete_address", "c").select("c.number_low").first()[0] in (12, None)
