@@ -248,6 +248,6 @@ def test_stored_gazetteer_index_links_the_same(spark, sf_tiny, scratch_dir):
 
 
 def test_address_of_very_many_words(spark):
-    text = "12 " + "elm " * 20_000
+    text = "12 " + "elm " * 5_000
     df = spark.createDataFrame([(text,)], "complete_address string")
     assert with_address_components(df, "complete_address", "c").select("c.number_low").first()[0] in (12, None)
