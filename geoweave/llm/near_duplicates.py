@@ -7,9 +7,11 @@ Bands of the signature are buckets.
 
 In a bucket, texts aren't paired with each other but with one centre, the text
 that shares most buckets, and each such edge is confirmed on the full sets of
-shingles.  Where that leaves a bucket in several components, the texts outside
-its largest one are compared with those of the others, so no link is lost.
-Texts with equal sets count as one throughout.
+shingles.  Where that leaves a bucket in several components, further centres
+follow until they link nothing new.  Then the texts outside its largest
+component are compared with those of the others, so no link is lost: bitmaps of
+both sets rule out nearly all of these pairs where they meet.  Texts with equal
+sets count as one throughout.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.llm.components import connected_components
@@ -34,8 +36,10 @@ BANDS, ROWS = 64, 6
 BINS = BANDS * ROWS
 # Least similarity in hundredths.
 SIMILAR = 75
-# Texts of a mixed bucket that are compared with all others at a time.
-CENTRES = 8
+# Bits that outline a set; each shingle sets one of them.
+OUTLINE = 2048
+# Texts outside the largest component of a bucket that one task compares with the others.
+OUTSIDERS = 64
 
 _draw = np.random.default_rng(20)
 FACTORS = _draw.integers(1, 1 << 63, max(SHINGLE, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -97,6 +101,13 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """OUTLINE bits as 64-bit numbers; a bit is set if a shingle falls on it."""
+    bits = np.zeros(OUTLINE, np.uint8)
+    bits[(shingles % np.uint64(OUTLINE)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
 def lists(arrays: list[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64))
@@ -118,13 +129,13 @@ def sketch(text: Column) -> Column:
 
 
 def shingled(text: Column) -> Column:
-    """struct<set_id, shingles array<long>> of each text with words."""
+    """struct<set_id, shingles array<long>, bits array<long>> of each text with words."""
     limit_batches()
 
-    @F.arrow_udf("struct<set_id: bigint, shingles: array<bigint>>")
+    @F.arrow_udf("struct<set_id: bigint, shingles: array<bigint>, bits: array<bigint>>")
     def shingles_of(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(pc.fill_null(texts, "").to_pylist())
-        return pa.StructArray.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), lists(sets)], ["set_id", "shingles"])
+        return pa.StructArray.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), lists(sets), lists([outline(s) for s in sets])], ["set_id", "shingles", "bits"])
 
     return shingles_of(text)
 
@@ -134,6 +145,17 @@ def sizes_allow(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
 
 
+def outlines_allow(a: str, b: str) -> Column:
+    """Whether two sets, structs of n, ones and bits, can be similar.
+
+    Each bit that only one set has is a shingle that the other lacks, so this
+    never rules out a similar pair.
+    """
+    common = F.aggregate(F.zip_with(f"{a}.bits", f"{b}.bits", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, x: total + x)
+    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.ones"), F.col(f"{b}.n") - F.col(f"{b}.ones")) + common
+    return sizes_allow(f"{a}.n", f"{b}.n") & ((100 + SIMILAR) * most >= SIMILAR * (F.col(f"{a}.n") + F.col(f"{b}.n")))
+
+
 class Sets:
     """The full shingle sets of the texts that occur in candidate pairs."""
 
@@ -167,19 +189,47 @@ def similar_sets(documents: DataFrame, sketches: DataFrame) -> DataFrame:
     links = store(sets.similar(star), "similar-sets")
     roots = connected_components(links)
 
-    # Buckets that still hold several components.
+    turn = 0
+    while True:
+        mixed = store(mixed_buckets(members, roots, sets), "mixed-buckets")
+        # Another centre for each bucket, until they link nothing new.
+        others = mixed.where("root <> main").groupBy("bucket").agg(F.max_by(F.struct("root", "set"), F.xxhash64("set.set_id", F.lit(turn))).alias("centre"))
+        star = mixed.join(others, "bucket").where((F.col("root") != F.col("centre.root")) & outlines_allow("set", "centre.set"))
+        found = store(sets.similar(pairs_of(star, "set", "centre.set")), "similar-sets")
+        if found.isEmpty():
+            break
+        roots, turn = connected_components(roots.toDF("a", "b").union(found)), turn + 1
+
+    # Each text outside the largest component meets those of other components once.
+    slots = F.expr(f"cast(outsiders div {OUTSIDERS} as int)")
+    outside = mixed.where("root <> main").select("bucket", F.pmod(F.xxhash64("set.set_id"), slots + 1).cast("int").alias("slot"), F.col("root").alias("root_a"), F.col("set").alias("one"))
+    inside = mixed.withColumn("slot", F.explode(F.sequence(F.lit(0), slots)))
+    once = (F.col("root") == F.col("main")) | (F.col("one.set_id") < F.col("set.set_id"))
+    # Few rows make many pairs here, so tasks aren't merged by the size of their rows.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    outside, inside = (side.repartition(tasks, "bucket", "slot") for side in (outside, inside))
+    left = outside.join(inside, ["bucket", "slot"]).where((F.col("root") != F.col("root_a")) & once & outlines_allow("one", "set"))
+    found = store(sets.similar(pairs_of(left, "one", "set")), "similar-sets")
+    return roots if found.isEmpty() else connected_components(roots.toDF("a", "b").union(found))
+
+
+def pairs_of(df: DataFrame, a: str, b: str) -> DataFrame:
+    """(a, b): the ids of two sets side by side, each pair once."""
+    return df.select(F.least(f"{a}.set_id", f"{b}.set_id").alias("a"), F.greatest(f"{a}.set_id", f"{b}.set_id").alias("b")).distinct()
+
+
+def mixed_buckets(members: DataFrame, roots: DataFrame, sets: Sets) -> DataFrame:
+    """(bucket, root, main, outsiders, set) of every set in a bucket with several components.
+
+    ``main`` is the bucket's largest component, ``outsiders`` counts the sets outside it.
+    """
     rooted = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("held"))
-    mixed = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("held", "root")).alias("largest")).where("parts > 1")
-    rooted = store(rooted.join(mixed.select("bucket", F.col("largest.root").alias("main")), "bucket"), "mixed-buckets")
-    outside = rooted.where("root <> main").select("bucket", F.col("set_id").alias("a"), F.col("n").alias("of_a"), F.col("root").alias("root_a"))
-    outside = store(outside.withColumn("turn", F.floor((F.row_number().over(Window.partitionBy("bucket").orderBy("a")) - 1) / CENTRES)), "outside-sets")
-    turns = outside.agg(F.max("turn")).first()[0]
-    for turn in range(0 if turns is None else int(turns) + 1):
-        pairs = (outside.where(F.col("turn") == turn).join(rooted, "bucket").where((F.col("root") != F.col("root_a")) & sizes_allow("n", "of_a"))
-                 .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
-        links = links.union(store(sets.similar(pairs), "similar-sets"))
-    return connected_components(links) if turns is not None else roots
+    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("held")).groupBy("bucket")
+    mixed = (parts.agg(F.count("*").alias("parts"), F.sum("held").alias("all"), F.max(F.struct("held", "root")).alias("largest")).where("parts > 1")
+             .select("bucket", F.col("largest.root").alias("main"), (F.col("all") - F.col("largest.held")).alias("outsiders")))
+    ones = F.aggregate("bits", F.lit(0), lambda total, x: total + F.bit_count(x))
+    return (rooted.join(mixed, "bucket").join(sets.table.select("set_id", "bits", ones.alias("ones")), "set_id")
+            .select("bucket", "root", "main", "outsiders", F.struct("set_id", "n", "ones", "bits").alias("set")))
 
 
 def group_near_duplicates(documents: DataFrame) -> DataFrame:

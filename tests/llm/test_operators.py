@@ -58,6 +58,31 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert got[0].component_id == 0 and got[1].component_id == 1 and got[7].component_id == 6
 
 
+def test_bucket_of_many_groups_loses_no_link(spark):
+    """Texts that share much of one template, in many groups that are near copies only among themselves."""
+    draw = random.Random(5)
+    template = [f"w{i}" for i in range(120)]
+    texts = []
+    for group in range(30):
+        base = template[:95] + [f"g{group}-{i}" for i in range(25)]
+        for copy in range(4):
+            words = list(base)
+            for _ in range(2):
+                words[draw.randrange(len(words))] = f"c{group}-{copy}"
+            texts.append(" ".join(words))
+    sets = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both) and root[a] != root[b]:
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(root))
+
+
 def test_contamination_finds_exact_passages_only(spark, odd):
     passage = " ".join(f"term{i}" for i in range(14))
     items = spark.createDataFrame([(1, passage), (2, "Short one"), (3, None), (4, "")], "item_id long, text string")
