@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from geoweave.functions.text import normalize_address
 from geoweave.operators.model import load_model, save_model
 from geoweave.operators.scoring import FEATURES
+from geoweave.operators.versions import read_latest, write_version
 from geoweave.plans import geocoding as gc
 from geoweave.plans import matching as mt
+from geoweave.plans.linking import link_table
 from geoweave.plans import training as tr
 from geoweave.session import scratch_path, spread
 from geoweave.plans import licenses as lic
@@ -89,14 +91,18 @@ def stale_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_back_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write links of equal address texts as a new version and return it."""
+    root = scratch_path(spark, "written-back-links")
     gazetteer = gz.gazetteer_table(_points(spark, tables_dir))
-    return write_back_exact_text_links(_messy(spark, tables_dir), gazetteer)
+    write_version(write_back_exact_text_links(_messy(spark, tables_dir), gazetteer), root, note="exact-text write-back")
+    return read_latest(spark, root)
 
 
 # --- gazetteer ------------------------------------------------------------
 
 def build_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gz.build_gazetteer(_points(spark, tables_dir))
+    """Write the gazetteer and return the columns that the matcher reads."""
+    return gz.write_gazetteer(_points(spark, tables_dir), scratch_path(spark, "gazetteer")).select(*gz.MATCH_COLUMNS)
 
 
 def gazetteer_shared_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +146,10 @@ def label_round_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lab.export_lists(lab.merge_labels(_labels(spark, tables_dir)))
+    """Write the merged labels as a training file and return its two lists as read back."""
+    path = scratch_path(spark, "training-file")
+    lab.write_training_file(lab.merge_labels(_labels(spark, tables_dir)), path)
+    return lab.export_lists(lab.read_training_file(spark, path))
 
 
 # --- matching -------------------------------------------------------------
@@ -168,9 +177,17 @@ def _record_pairs(spark: SparkSession, d: str):
     return model, messy, pairs
 
 
+def _linked_version(spark: SparkSession, tables_dir: str, table: DataFrame, key: str) -> DataFrame:
+    """Store ``table`` as a first version, link it, and return the version that holds the links."""
+    root = scratch_path(spark, "linked-table")
+    write_version(table, root, note="before linking")
+    link_table(spark, root, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key=key)
+    return read_latest(spark, root)
+
+
 def link_messy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    linked, _ = mt.link_records(_messy(spark, tables_dir), _gazetteer(spark, tables_dir),
-                                current_model(spark, tables_dir))
+    """Link the pending records; leaves a matches file and a new version of the table."""
+    linked = _linked_version(spark, tables_dir, _messy(spark, tables_dir), "record_id")
     return linked.select("record_id", "complete_address", "address_id", "match_confidence")
 
 
@@ -227,9 +244,11 @@ def block_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def index_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = current_model(spark, tables_dir)
-    return (mt.gazetteer_block_keys(_gazetteer(spark, tables_dir), model)
-            .withColumn("model_fingerprint", F.lit(model.fingerprint)))
+    """Write the gazetteer's block keys with the fingerprint of their model and return them as read back."""
+    model, path = current_model(spark, tables_dir), scratch_path(spark, "block-index")
+    (mt.gazetteer_block_keys(_gazetteer(spark, tables_dir), model)
+     .withColumn("model_fingerprint", F.lit(model.fingerprint)).write.parquet(path))
+    return spark.read.parquet(path)
 
 
 # --- training -------------------------------------------------------------
@@ -351,12 +370,13 @@ def reproject_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fp.load_footprints(_shapes(spark, tables_dir))
+    """Write the footprints table and return it as read back."""
+    return fp.load_footprints(_shapes(spark, tables_dir), scratch_path(spark, "footprints"))
 
 
 def link_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fp.load_footprints(_shapes(spark, tables_dir))
-    linked, _ = mt.link_records(table, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key="id")
+    linked = _linked_version(spark, tables_dir, table, "id")
     return linked.select("id", "complete_address", "address_id", "match_confidence")
 
 

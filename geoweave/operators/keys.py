@@ -37,29 +37,21 @@ def require_unique_key(df: DataFrame, key: Sequence[str], what: str) -> None:
         raise KeyViolation(f"{what}: key {list(key)} has a null or repeated value: {bad[0].asDict()}")
 
 
-def dense_ids(df: DataFrame, group: str, order: Sequence[str], id_col: str = "id",
-              rows_per_bucket: int = 1 << 20, copy_buckets: int = 64) -> DataFrame:
-    """Number the rows of each ``group`` 1..n, densely.
-
-    A single window over a whole group would put the group in one task, so
-    rows are cut into buckets: consecutive values of the first order column
-    (``rows_per_bucket`` of them), each split again by the row's position
-    into ``copy_buckets`` parts so that many exact copies of one record do
-    not share a task either.  A small table of bucket sizes gives every
-    bucket its offset, and a window numbers rows inside one bucket only.
-    Which row gets which id depends on the input's splits, so the result is
-    meant to be written once and read back, as the loaders do.
+def dense_ids(df: DataFrame, group: str, position: str, id_col: str = "id",
+              rows_per_bucket: int = 1 << 16) -> DataFrame:
+    """Number the rows of each ``group`` 1..n, densely, in the order of ``position``.
+
+    ``position`` is a whole number that is unique in its group, so a row gets
+    the same id however the input is split.  A window over a whole group would
+    put it in one task: rows are cut into buckets of ``rows_per_bucket``
+    positions, a small table of bucket sizes gives each its offset, and a
+    window numbers rows inside one bucket only.
     """
-    first = order[0]
-    bucketed = (df.withColumn("_pos", F.monotonically_increasing_id())
-                .withColumn("_bucket", F.floor(F.col(first) / F.lit(rows_per_bucket)))
-                .withColumn("_part", F.pmod(F.xxhash64("_pos"), F.lit(copy_buckets))))
-    sizes = bucketed.groupBy(group, "_bucket", "_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = (Window.partitionBy(group).orderBy("_bucket", "_part")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(group, "_bucket", "_part",
-                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(group, "_bucket", "_part").orderBy(*order, "_pos")
-    return (bucketed.join(offsets, [group, "_bucket", "_part"])
+    bucketed = df.withColumn("_bucket", F.floor(F.col(position) / F.lit(rows_per_bucket)))
+    sizes = bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(group, "_bucket").orderBy(position)
+    return (bucketed.join(offsets, [group, "_bucket"])
             .withColumn(id_col, (F.col("_offset") + F.row_number().over(inside)).cast("long"))
-            .drop("_bucket", "_part", "_offset", "_pos"))
+            .drop("_bucket", "_offset"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +66,26 @@ def export_lists(merged: DataFrame) -> DataFrame:
             .select("label", F.size("pairs").cast("long").alias("pair_count"), "pairs"))
 
 
+# A pair in a training file: a tagged tuple of two records.
+PAIR_ENTRY = "struct<__class__: string, __value__: array<struct<complete_address: string>>>"
+
+
 def write_training_file(merged: DataFrame, path: str) -> None:
-    """Write one JSON object {"match": [[m, c], ...], "distinct": [...]}.
+    """Write one JSON object whose match and distinct lists hold the labelled pairs.
 
-    Pairs are written as two-element arrays of the two addresses, in the
-    same sorted order as ``export_lists``.
+    Each pair is a tuple of the messy and the canonical record, in the same
+    sorted order as ``export_lists``.
     """
-    lists = export_lists(merged).select(
-        "label", F.transform("pairs", lambda p: F.array(p["messy_address"], p["canonical_address"])).alias("p"))
-    obj = lists.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("label", "p"))).alias("m"))
-    (obj.select(F.to_json(F.struct(F.col("m")["match"].alias("match"),
-                                   F.col("m")["distinct"].alias("distinct"))).alias("value"))
+    def record(address):
+        return F.struct(address.alias("complete_address"))
+
+    def entry(pair):
+        return F.struct(F.lit("tuple").alias("__class__"),
+                        F.array(record(pair["messy_address"]), record(pair["canonical_address"])).alias("__value__"))
+
+    lists = export_lists(merged).select("label", F.transform("pairs", entry).alias("p"))
+    obj = lists.groupBy().agg(*[F.first(F.when(F.col("label") == label, F.col("p")), ignorenulls=True).alias(label) for label in LABELS])
+    (obj.select(F.to_json(F.struct(*LABELS)).alias("value"))
      .coalesce(1).write.mode("overwrite").text(path))
 
 
@@ -108,21 +118,18 @@ FROM labelled_pairs l GROUP BY l.round
 
 
 def read_training_file(spark, path: str):
-    """Labelled pairs from a training file written by ``write_training_file``.
+    """Labelled pairs from a training file: (messy_address, canonical_address, label).
 
-    Returns (messy_address, canonical_address, label) rows; a missing file
-    reads as no labels.
+    A missing file reads as no labels; any other fault is raised.
     """
-    schema = "`match` array<array<string>>, `distinct` array<array<string>>"
-    empty = spark.createDataFrame([], "messy_address string, canonical_address string, label string")
+    schema = ", ".join(f"`{label}` array<{PAIR_ENTRY}>" for label in LABELS)
     try:
         obj = spark.read.schema(schema).option("multiLine", "true").json(path)
-    except Exception:
-        return empty
-    parts = []
-    for label in LABELS:
-        parts.append(obj.select(F.explode_outer(F.col(label)).alias("p"))
-                     .where(F.col("p").isNotNull())
-                     .select(F.col("p")[0].alias("messy_address"), F.col("p")[1].alias("canonical_address"),
-                             F.lit(label).alias("label")))
-    return parts[0].unionByName(parts[1])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "messy_address string, canonical_address string, label string")
+    match, distinct = (obj.select(F.explode(F.col(f"{label}.__value__")).alias("pair"), F.lit(label).alias("label"))
+                       for label in LABELS)
+    return match.unionByName(distinct).select(F.col("pair")[0]["complete_address"].alias("messy_address"),
+                                              F.col("pair")[1]["complete_address"].alias("canonical_address"), "label")

@@ -172,7 +172,7 @@ def cast_columns(exports: DataFrame, columns=LICENSE_COLUMNS) -> DataFrame:
 def surrogate_ids(exports: DataFrame) -> DataFrame:
     """Dense ids 1..n per export over the parsed records."""
     parsed = parse_records(exports).select("export_id", "record_no", "license_id")
-    return dense_ids(parsed, "export_id", ["record_no", "license_id"]).select("export_id", "record_no", "id")
+    return dense_ids(parsed, "export_id", "record_no").select("export_id", "record_no", "id")
 
 
 def license_key_violations(exports: DataFrame, key: str = "license_id") -> DataFrame:
@@ -189,7 +189,7 @@ def check_key_or_fail(exports: DataFrame, key: str = "license_id") -> None:
 def messy_tables(exports: DataFrame) -> DataFrame:
     """Loaded license rows: dense id, composed address, empty link columns."""
     parsed = parse_records(exports)
-    with_ids = dense_ids(parsed, "export_id", ["record_no", "license_id"])
+    with_ids = dense_ids(parsed, "export_id", "record_no")
     return with_ids.withColumns({
         "complete_address": compose_address(LICENSE_ADDRESS_FIELDS),
         "address_id": F.lit(None).cast("long"),

@@ -38,10 +38,10 @@ def link_table(spark: SparkSession, root: str, gazetteer: DataFrame, model: Matc
     """
     current = read_latest(spark, root)
     before = current.where(F.col("address_id").isNotNull()).count()
-    linked, matches = link_records(current, gazetteer, model, key=key)
-    run = f"{root}/_matches/from-version-{_version_of(spark, root)}"
-    written = write_matches_file(matches, run)
-    written.count()
+    start = _version_of(spark, root)
+    linked, matches = link_records(current, gazetteer, model, key=key, matches_path=f"{root}/_text_matches/from-version-{start}")
+    run = f"{root}/_matches/from-version-{start}"
+    write_matches_file(matches, run)
     version = write_version(linked, root, note=f"linked with model {model.fingerprint}")
     after = read_latest(spark, root)
     counts = after.agg(F.count_if(F.col("address_id").isNotNull()).alias("linked"),

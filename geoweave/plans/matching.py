@@ -120,13 +120,16 @@ def read_prepared_gazetteer(spark, path: str, model: MatchModel) -> DataFrame:
 def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
                  key: str = "record_id", address_col: str = "complete_address",
                  threshold: float = LINK_THRESHOLD, n: int = TOP_N,
-                 prepared: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                 prepared: DataFrame | None = None,
+                 matches_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Link unlinked records; returns (records with links, top-n matches above threshold).
 
     Rows already linked keep address_id and match_confidence.  An unlinked
     row takes the rank-1 match when its confidence is strictly above
     ``threshold``.  Only gazetteer rows with an address id can be linked to.
-    ``prepared`` is a stored ``prepare_gazetteer`` output for this model.
+    ``prepared`` is a stored ``prepare_gazetteer`` output for this model.  With
+    ``matches_path``, the matches of each distinct text are written there, and
+    both results are read from them, so the matching runs once.
     """
     if prepared is not None:
         g = prepared.where(F.col("address_id").isNotNull())
@@ -139,6 +142,9 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
     texts = with_text.where(F.col("_query").isNotNull()).select(F.col("_query").alias("query"))
     matches = best_matches(prepare_queries(texts, model), g, model, n).where(
         F.col("confidence") > F.lit(threshold))
+    if matches_path is not None:
+        matches.write.mode("overwrite").parquet(matches_path)
+        matches = records.sparkSession.read.schema(matches.schema).parquet(matches_path)
     winners = matches.where(F.col("rank") == 1).select(
         F.col("query").alias("_query"), "gazetteer_id",
         F.col("address_id").alias("winner_address_id"), F.col("confidence").alias("winner_confidence"))

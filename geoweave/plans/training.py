@@ -28,6 +28,7 @@ from geoweave.operators.blocking import RULE_POOL, rule_key
 from geoweave.operators.labels import merge_labels
 from geoweave.operators.model import STARTER_MODEL, MatchModel
 from geoweave.operators.scoring import FEATURES, feature_struct
+from geoweave.operators.versions import latest_version, read_latest, write_version
 from geoweave.session import spread
 from geoweave.plans.matching import (prepare_gazetteer, prepare_queries, query_candidates,
                                      score_pairs)
@@ -252,24 +253,24 @@ def train_matcher(spark: SparkSession, new_labels: DataFrame, messy: DataFrame,
                   store: str, sample_size: int = 30000, seed: int = 42) -> DataFrame:
     """One training pass: sample, merge labels, learn, save labels and model.
 
-    Labels saved under ``store``/labels by an earlier pass are merged with
-    ``new_labels`` (latest label per pair wins).  The pass writes the merged
-    labels (Parquet and the JSON training file), the sampled pairs offered
+    Labels saved under ``store``/labels by earlier passes are merged with
+    ``new_labels`` (latest label per pair wins).  The pass writes all labels as
+    a new version there, the merged ones as the JSON training file, the sampled pairs offered
     for labelling, and the model; it returns one summary row.
     """
     from geoweave.operators.labels import write_training_file
     from geoweave.operators.model import save_model
     labels_path = f"{store}/labels"
-    try:
-        saved = spark.read.parquet(labels_path)
-        events = saved.unionByName(new_labels.select(*saved.columns))
-    except Exception:
-        events = new_labels
+    events = new_labels
+    if latest_version(spark, labels_path) is not None:
+        saved = read_latest(spark, labels_path)
+        events = saved.unionByName(new_labels.select(*saved.columns)).distinct()
+    write_version(events, labels_path, note="labels of all passes")
+    events = read_latest(spark, labels_path)
     model, _ = train_model(events, messy, gazetteer)
     sampled = sample_pairs(messy, gazetteer, model, n=sample_size, seed=seed)
     sampled.write.mode("overwrite").parquet(f"{store}/sample")
     merged = merge_labels(events)
-    events.write.mode("overwrite").parquet(f"{labels_path}-next")
     write_training_file(merged, f"{store}/training_json")
     save_model(spark, model, f"{store}/model")
     quality = evaluate(events, model)

@@ -91,6 +91,12 @@ def test_surrogate_ids_are_dense_per_export(spark, odd_dir):
     assert ids.count() == jobs.parse_license_csv(spark, odd_dir).count()
 
 
+def test_surrogate_ids_do_not_depend_on_input_splits(spark, sf_tiny):
+    exports = jobs._exports(spark, sf_tiny)
+    few, many = (lic.surrogate_ids(exports.repartition(n)) for n in (1, 7))
+    assert few.count() == few.intersect(many).count() > 0
+
+
 def test_key_violation_stops_the_load(spark, sf_tiny):
     exports = jobs._exports(spark, sf_tiny)
     first = exports.where(F.col("record_no") == 0).select("export_id").limit(1)

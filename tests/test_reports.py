@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from geoweave import jobs
@@ -69,6 +71,19 @@ def test_training_file_round_trip(spark, sf_small, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == want
 
 
+def test_training_file_holds_tuples_of_records(spark, scratch_dir):
+    # Made-up pairs for the test, as other matching tools store them.
+    text = ('{"match": [{"__value__": [{"complete_address": "1 a st "}, {"complete_address": "1 a st x il"}], "__class__": "tuple"}],'
+            ' "distinct": []}')
+    path = f"{scratch_dir}/tagged-pairs"
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+    pairs = lab.read_training_file(spark, path)
+    assert [tuple(r) for r in pairs.collect()] == [("1 a st ", "1 a st x il", "match")]
+    lab.write_training_file(pairs, path + "-again")
+    assert json.loads(spark.read.text(path + "-again").first()["value"]) == json.loads(text)
+    assert lab.read_training_file(spark, path + "-missing").count() == 0
+
+
 def test_csv_files_read_like_records(spark, scratch_dir):
     import os
     from geoweave.plans import licenses as lic
