@@ -17,6 +17,9 @@ from geoweave.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are written in a language; null texts and texts without a letter go."""
     tagger = language.train(docs)
+    if tagger is None:
+        # No label to learn a language from: any text with a letter is in one.
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     named = docs.withColumn("_language", language.identify(F.col("text"), tagger))
     return named.where(F.col("_language.language") != language.UNDETERMINED).drop("_language")
 

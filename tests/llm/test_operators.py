@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geoweave.llm import bpe, contamination, host_trust, language, line_chunks, near_duplicates, secret_scan, top_k, toxicity, warc
 
 DOCS = "doc_id long, text string, removed int"
@@ -160,6 +161,13 @@ def test_classifiers_on_held_out_documents(spark, sf_small, odd):
     assert odd.select(toxicity.judge("text", field)["score"].alias("s")).where("s >= 0.5").count() == 0
 
 
+def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, odd, sf_small):
+    docs = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, docs, sf_small)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(t for t in [*ODD_TEXTS, "a b"] if t and any(map(str.isalpha, t)))
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert near_duplicates.group_near_duplicates(none).count() == 0
