@@ -102,8 +102,35 @@ def test_repeated_chunks_go_but_first_stays(spark, odd):
     got = {r.doc_id: r for r in out.collect()}
     assert passage in got[20].text and got[21].text == "other" and got[22].text == "short\nline"
     assert got[0].text is None and got[8].text == ODD_TEXTS[8] and out.count() == docs.count()
-    text = "\n".join(f"line {i % 7}" for i in range(200)) + "\n"
-    assert "\n".join(line_chunks.cut(text)) == text
+
+
+def test_repeated_passages_of_short_lines_equal_brute_force(spark):
+    """Shared runs of 2 to 12 lines between lines of their own; a few texts repeat a passage within themselves."""
+    draw = random.Random(8)
+    own = lambda n: [" ".join(f"{draw.choice('abcdef')}{draw.randrange(10 ** 6)}" for _ in range(draw.randrange(1, 30))) for _ in range(n)]
+    shared = [own(draw.randrange(2, 13)) for _ in range(12)]
+    texts = [own(draw.randrange(3)) + draw.choice(shared) + own(draw.randrange(3)) + draw.choice(shared)[draw.randrange(2):] + own(draw.randrange(3)) for _ in range(60)]
+    texts.append(["la la la la la"] * 40)
+    places, want = {}, []
+    for d, lines in enumerate(texts):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(x.split()) for x in lines[a:b]) > 50:
+                    first = places.setdefault(tuple(lines[a:b]), (d, b))
+                    if first[0] < d or first[1] <= a:
+                        gone.update(range(a, b))
+        want.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    docs = spark.createDataFrame([(d, "\n".join(x)) for d, x in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeats(docs.repartition(5)).collect()} == dict(enumerate(want))
+
+
+def test_passages_without_spaces_and_blank_lines(spark):
+    han = ["".join(chr(0x4E00 + 40 * k + i) for i in range(20)) for k in range(3)]
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = ["\n".join(han), "top\n" + "\n".join(han) + "\nend", long + "\n\n" + long[::-1], "\n" + long + "\n\n" + long[::-1] + "\n", "a\n\n" + long + "\n\nb"]
+    out = line_chunks.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.removed) for r in out] == [(texts[0], 0), ("top\nend", 1), (texts[2], 0), ("", 1), ("a\n\nb", 1)]
 
 
 def test_secrets_in_layers():
