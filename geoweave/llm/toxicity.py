@@ -13,6 +13,7 @@ documents use, in many different places, label the tokens that the field learns
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -99,9 +100,13 @@ class ToxicField:
         return (odds / (1 + odds))[place, chain], (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2)
 
     def fit(self, texts: list[tuple[str, int]], most: int = 2000, steps: int = 40, rate: float = 0.3, decay: float = 1e-4) -> "ToxicField":
-        """Adam on the likelihood of the token labels of ``most`` of the texts, half of them toxic if there are enough."""
+        """Adam on the likelihood of the token labels of ``most`` of the texts, half of them toxic if there are enough.
+
+        They are picked by a hash, so that every script and language has its share.
+        """
         told = telling_words(texts)
-        some = [x for label in (1, 0) for x in [t for t in texts if t[1] == label][:most // 2]]
+        mixed = sorted(texts, key=lambda t: (zlib.crc32(t[0].encode()), t))
+        some = [x for label in (1, 0) for x in [t for t in mixed if t[1] == label][:most // 2]]
         found = [LETTERS.findall(text.lower()) for text, _ in some]
         sizes = np.array([len(x) for x in found if x], np.int64)
         if not len(sizes):

@@ -188,6 +188,18 @@ def test_classifiers_on_held_out_documents(spark, sf_small, odd):
     assert odd.select(toxicity.judge("text", field)["score"].alias("s")).where("s >= 0.5").count() == 0
 
 
+def test_toxic_words_of_every_script_are_learnt():
+    """More toxic texts than the field is fitted on, those in Cyrillic and Han script last by alphabet; all words are made up."""
+    draw = random.Random(4)
+    scripts = {"grubblo": ("abcdefgh", 1100), "жырбло": ("абвгдежз", 300), "骂坏话": ("的一是不了人我在", 300)}
+    text = lambda letters, *more: " ".join(sorted(["".join(draw.choices(letters, k=3)) for _ in range(12)] + list(more), key=lambda _: draw.random()))
+    texts = sorted((text(letters, *[word] * toxic), toxic) for word, (letters, n) in scripts.items() for toxic in (0, 1, 0) for _ in range(n))
+    field = toxicity.ToxicField().fit(texts)
+    for word, (letters, _) in scripts.items():
+        scores, _ = field.read([text(letters, word) for _ in range(50)] + [text(letters) for _ in range(50)])
+        assert np.mean(scores[:50] >= 0.5) > 0.9 and np.mean(scores[50:] < 0.5) > 0.9
+
+
 def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, odd, sf_small):
     docs = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_language(spark, docs, sf_small)
