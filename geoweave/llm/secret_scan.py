@@ -11,9 +11,12 @@ of its own stands for.
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import re
 import zlib
+from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import Column
@@ -26,9 +29,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2}|={1,2})")
 UNPRINTABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F�]")
-# A compressed layer may unfold to this many bytes; a larger one is reported as unread.
-LARGEST_LAYER = 64 << 20
+LINE_BREAK = re.compile(r"\r?\n")
+# Compressed layers are read in pieces of about so many characters, cut where no match can be open.
+PIECE = 1 << 20
+CUT = re.compile(r"""[^A-Za-z0-9+/_.=%\\"':\x20\r\n-]|\n[^\n]{0,14}\n"""
+                 r"""|(?i:(?<!password)(?<!passwd)(?<!secret)(?<!token)(?<!key))(?<![:="'\x20])\x20""")
+# An unbroken run of such a layer is held up to this length; what is encoded in a longer one is reported as unread.
+LONGEST_RUN = 64 << 20
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -47,52 +56,124 @@ def unescape(run: str) -> str | None:
         return None
 
 
-def inflate(data: bytes) -> bytes | None:
-    """Undo gzip or zlib; None past the size limit."""
+def unfold(blocks: Iterator[bytes], packed: bytes = b"") -> Iterator[bytes]:
+    """Undo gzip or zlib, as often as it was applied, block by block; ``packed`` is how the layer around began."""
+    head = b""
+    while len(head) < 3 and (block := next(blocks, None)) is not None:
+        head += block
+    if head == packed:
+        return
+    whole = chain([head], blocks)
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and head[1:2] in b"\x01\x5e\x9c\xda" and len(head) > 2:
+        yield from unfold(inflate(whole), head)
+    else:
+        yield from whole
+
+
+def inflate(blocks: Iterator[bytes]) -> Iterator[bytes]:
     unpacker = zlib.decompressobj(47)
-    out = unpacker.decompress(data, LARGEST_LAYER)
-    return None if unpacker.unconsumed_tail else out
+    for block in blocks:
+        while block and not unpacker.eof:
+            yield unpacker.decompress(block, PIECE)
+            block = unpacker.unconsumed_tail
+    yield unpacker.flush()
 
 
-def unwrap(run: str) -> str | None:
-    """The text inside a base64 run, compressed or not; None if there is none.
+def read_pieces(data: bytes) -> Iterator[tuple[str, bool]]:
+    """The text of a layer in pieces, each with whether it ends inside a run that is too long to hold.
 
-    Raises OverflowError if it is too large to be read.
+    Raises ValueError or zlib.error where the layer turns out to be no text.
     """
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    decoder, held = codecs.getincrementaldecoder("utf-8")(), ""
+    for block in chain(unfold(iter([data])), [None]):
+        new = decoder.decode(block or b"", final=block is None)
+        if UNPRINTABLE.search(new):
+            raise ValueError("not a text")
+        held += new
+        if len(held) > PIECE:
+            # The last place to cut is mostly near the end; further back only the new part can have one.
+            for back in (1 << 10, len(new) + 32):
+                if cuts := [m.end() for m in CUT.finditer(held, max(0, len(held) - back))]:
+                    yield held[:cuts[-1]], False
+                    held = held[cuts[-1]:]
+                    break
+            else:
+                if len(held) > LONGEST_RUN:
+                    # No encoded run goes over a space; what else is open there is read again.
+                    space = held.rfind(" ", len(held) - len(new))
+                    last = len(held) if space < 0 else space
+                    yield held[:last], space < 0
+                    held = held[last - 1000:]
+    yield held, False
+
+
+def unwrap(run: str) -> Iterator[tuple[str, bool]] | None:
+    """The text inside a base64 run, compressed or not, as from ``read_pieces``; None if there is none."""
+    body = LINE_BREAK.sub("", run).rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
         return None
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and data[1:2] in b"\x01\x5e\x9c\xda" and len(data) > 2:
-        try:
-            data = inflate(data)
-        except zlib.error:
-            return None
-        if data is None:
-            raise OverflowError
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
+        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        pieces = read_pieces(data)
+        first = list(islice(pieces, 2))
+        if len(first) < 2:
+            return iter(first) if first[0][0] else None
+        # Only a layer that is text to its end counts, so a long one is read twice instead of being held.
+        for _ in pieces:
+            pass
+        return read_pieces(data)
+    except (ValueError, zlib.error):
         return None
-    return None if UNPRINTABLE.search(text) else text
+
+
+def encoded_runs(layer: str) -> Iterator[tuple[int, int, Iterator[tuple[str, bool]]]]:
+    """(start, end, pieces of the text inside) of the base64 runs of a layer, also of those wrapped into lines of one width."""
+    done = tried = 0
+    for m in BASE64.finditer(layer):
+        start, end = m.span()
+        if start < done:
+            continue
+        ends = [end]
+        if start >= tried:
+            at = end
+            while layer[at - 1] != "=" and (line := NEXT_LINE.match(layer, at)) and len(line[1]) <= end - start:
+                at = line.end()
+                # Behind the last full line, a shorter one may end the run or be the text after it.
+                if len(line[1]) < end - start:
+                    ends.append(at)
+                    break
+                ends[1:] = [at]
+            tried = at
+        for last in reversed(ends):
+            if (inner := unwrap(layer[start:last])) is not None:
+                yield start, last, inner
+                done = last
+                break
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:
-    """(secrets as they stand, all secrets, number of layers too large to read), spans in ``text``, sorted."""
+    """(secrets as they stand, all secrets, number of cuts in runs too long to hold), spans in ``text``, sorted."""
     order = lambda spans: sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
+    placed = lambda pieces, a, b: ((t, np.broadcast_to(a, len(t)), np.broadcast_to(b, len(t)), cut) for t, cut in pieces)
     plain = scan(text)
     found, unread = set(plain), 0
-    # (text of the layer, original start and end of each of its characters; None: the text itself)
-    waiting, seen = [(text, None, None)], set()
+    # Layers in pieces: (text, original start and end of each of its characters, whether it is cut); None: the text itself
+    waiting, seen = [iter([(text, None, None, False)])], set()
     while waiting:
-        layer, starts, ends = waiting.pop()
+        if (piece := next(waiting[-1], None)) is None:
+            waiting.pop()
+            continue
+        layer, starts, ends, cut = piece
+        if not layer:
+            continue
         at = lambda a, b: (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
         if starts is not None:
-            place = (layer, *at(0, len(layer)))
+            place = (blake2b(layer.encode("utf-8", "surrogatepass")).digest(), *at(0, len(layer)))
             if place in seen:
                 continue
             seen.add(place)
             found.update((kind, *at(a, b)) for kind, a, b in scan(layer))
+        unread += cut
         parts, first, last, done = [], [], [], 0
         if "%" in layer or "\\" in layer:
             for m in ESCAPES.finditer(layer):
@@ -109,16 +190,8 @@ def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
                 done = b
         if parts:
             own = (np.arange(done, len(layer)), np.arange(done + 1, len(layer) + 1)) if starts is None else (starts[done:], ends[done:])
-            waiting.append(("".join(parts) + layer[done:], np.concatenate([*first, own[0]]), np.concatenate([*last, own[1]])))
-        for m in BASE64.finditer(layer):
-            try:
-                inner = unwrap(m[0])
-            except (OverflowError, binascii.Error) as reason:
-                unread += isinstance(reason, OverflowError)
-                continue
-            if inner:
-                a, b = at(*m.span())
-                waiting.append((inner, np.full(len(inner), a), np.full(len(inner), b)))
+            waiting.append(iter([("".join(parts) + layer[done:], np.concatenate([*first, own[0]]), np.concatenate([*last, own[1]]), False)]))
+        waiting += [placed(inner, *at(a, b)) for a, b, inner in encoded_runs(layer)]
     return order(plain), order(found), unread
 
 
@@ -128,7 +201,8 @@ def secrets(text: str | Column) -> Column:
     ``plain`` are the secrets that stand in the text as they are, ``found``
     those and the ones inside encoded layers, placed where their encoding
     stands.  Offsets are code points, end exclusive.  ``unread`` counts
-    compressed layers beyond the size limit.  Null is read as empty.
+    the cuts in unbroken runs of encoded layers that are too long to be held
+    and so may not be decoded.  Null is read as empty.
     """
     spans = "array<struct<kind: string, start: int, end: int>>"
 

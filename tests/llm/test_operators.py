@@ -144,6 +144,29 @@ def test_secrets_in_layers():
     assert secret_scan.find_secrets("API_key='abcdef'")[0] == [("assign", 0, 15)]
 
 
+def test_secrets_in_wrapped_and_large_layers(monkeypatch):
+    """The secrets are made up."""
+    draw = random.Random(6)
+    filler = " ".join(f"word{draw.randrange(10 ** 9)}" for _ in range(60))
+    secret = "password=hunter22made-up"
+    for inner in (f"{filler[:50]} {secret} {filler}".encode(), gzip.compress(f"{filler} {secret}".encode())):
+        for wrapped in (base64.encodebytes(inner).decode(), base64.encodebytes(inner).decode().replace("\n", "\r\n")):
+            text = "é mail:\n\n" + wrapped + "\nend of it"
+            assert secret_scan.find_secrets(text) == ([], [("assign", 9, 9 + len(wrapped.rstrip()))], 0)
+    for unit, size in (("word\n", 66), ("word and ", 6), ("token : ", 6)):
+        if size == 6:
+            monkeypatch.setattr(secret_scan, "LONGEST_RUN", 2 << 20)
+        large = base64.b64encode(gzip.compress((unit * ((size << 20) // len(unit)) + secret.replace("=", " = ")).encode(), 1)).decode()
+        assert secret_scan.find_secrets("x " + large)[1:] == ([("assign", 2, 2 + len(large))], 0)
+
+
+def test_unbroken_run_too_long_to_decode_is_reported(monkeypatch):
+    monkeypatch.setattr(secret_scan, "LONGEST_RUN", 2 << 20)
+    large = base64.b64encode(gzip.compress(b"Zz" * (5 << 19) + b" token=abcdefgh")).decode()
+    _, found, unread = secret_scan.find_secrets(large)
+    assert found == [("assign", 0, len(large))] and unread
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "é<p>x" * 40_000
     bodies = ["WARC/1.1\r\nx", None, "a\r\n\r\nWARC/1.1\r\nWARC-Type: x\r\n\r\n", long, long, "end\r\n\r\n", "", "y" * 1000, "y" * 1000, "z" * 999, "z" * 999]
