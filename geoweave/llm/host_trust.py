@@ -1,11 +1,12 @@
 """Verdicts on urls: listed rules first, trust that spreads over links for the rest.
 
 Hosts are nodes; a link from one host to another is an edge, and so is the tie
-between a host and the domain above it.  Random walks start at hosts whose
-pages the rules allow and follow the links; others start at hosts whose pages
-the rules block and go against the links, to those who link there.  What
-counts for a host is which part of all walks that reach it began at an allowed
-or a blocked seed.  All of it is DataFrame work.
+between a host and the domain above it.  A random walk from a host along its
+links ends where the rules decide: the chance that they block there is the
+host's distrust.  A walk against the links, to those who link to it, gives its
+trust in the same way.  So what counts is which part of a host's own links
+lead to blocked hosts, however many others link there too.  All of it is
+DataFrame work.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, URL, 2), F.lit(""))
 
 
-def matching_rule(rules: list[Rule]) -> Column:
-    """struct<rule, verdict>: the longest rule that fits columns host and path, else null.
+def matching_rule(rules: list[Rule], at: Column) -> Column:
+    """struct<rule, verdict>: the longest rule that fits column host and the path ``at``, else null.
 
     A rule fits its host and all hosts below it, for paths that start with its own.
     """
     out = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule, verdict in sorted(rules, key=lambda r: (len(r[0]), r[0])):
         host, slash, path = rule.partition("/")
-        fits = ((F.col("host") == host) | F.endswith("host", F.lit("." + host))) & F.startswith("path", F.lit(slash + path))
+        fits = ((F.col("host") == host) | F.endswith("host", F.lit("." + host))) & F.startswith(at, F.lit(slash + path))
         out = F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(out)
     return out
 
@@ -62,29 +63,31 @@ def link_edges(pages: DataFrame) -> DataFrame:
 
 
 def spread(edges: DataFrame, seeds: DataFrame, rounds: int = 12, follow: float = 0.85) -> DataFrame:
-    """(host, trust, distrust): the part of the walks reaching each host that began at allowed or blocked seeds.
+    """(host, trust, distrust): the chances that walks from the host end at an allowed or at a blocked one.
 
-    ``seeds`` holds host, allowed and blocked (0 to 1).  Walks follow an edge
-    with probability ``follow`` in each round, else they start anew.
+    ``seeds`` holds host, allowed and blocked (0 to 1): how likely a walk that
+    comes by ends there, one way or the other.  Else it goes on with
+    probability ``follow``, for at most so many rounds.
     """
-    # Walks along the links carry trust, walks against them distrust.
-    ways = edges.select(F.explode(F.array(F.struct(F.lit(True).alias("along"), F.col("source").alias("host"), F.col("target").alias("next"), "weight"),
-                                          F.struct(F.lit(False).alias("along"), F.col("target").alias("host"), F.col("source").alias("next"), "weight"))).alias("e")).select("e.*")
-    total = ways.groupBy("along", "host").agg(F.sum("weight").alias("total"))
-    ways = store(ways.join(total, ["along", "host"]).select("along", "host", "next", (F.col("weight") / F.col("total")).alias("share")), "host-links")
+    # Walks for trust go against the links, walks for distrust along them.
+    ways = edges.select(F.explode(F.array(F.struct(F.lit(True).alias("trusts"), F.col("target").alias("host"), F.col("source").alias("next"), "weight"),
+                                          F.struct(F.lit(False).alias("trusts"), F.col("source").alias("host"), F.col("target").alias("next"), "weight"))).alias("e")).select("e.*")
+    total = ways.groupBy("trusts", "host").agg(F.sum("weight").alias("total"))
+    ways = store(ways.join(total, ["trusts", "host"]).select("trusts", "host", "next", (F.col("weight") / F.col("total")).alias("share")), "host-links")
     hosts = seeds.select("host").union(ways.select("next")).distinct()
-    start = store(hosts.join(seeds, "host", "left").select(F.explode(F.array(F.lit(True), F.lit(False))).alias("along"), "host", F.lit(1.0).alias("every"),
-                  F.coalesce("allowed", F.lit(0.0)).alias("allowed"), F.coalesce("blocked", F.lit(0.0)).alias("blocked"))
-                  .select("along", "host", "every", F.when(F.col("along"), F.col("allowed")).otherwise(F.col("blocked")).alias("seeded")), "host-seeds")
-    reached = start
+    seeded = hosts.join(seeds, "host", "left").select("host", *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("allowed", "blocked")))
+    start = store(seeded.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("trusts"), "*")
+                  .select("trusts", "host", F.when(F.col("trusts"), F.col("allowed")).otherwise(F.col("blocked")).alias("ends"),
+                          (follow * (1 - F.col("allowed") - F.col("blocked"))).alias("goes_on")), "host-seeds")
+    reached = start.select("trusts", "host", F.col("ends").alias("chance"))
     for done in range(1, rounds + 1):
-        moved = reached.join(ways, ["along", "host"]).select("along", F.col("next").alias("host"), *((F.col(c) * F.col("share") * follow).alias(c) for c in ("every", "seeded")))
-        begun = start.select("along", "host", *((F.col(c) * (1 - follow)).alias(c) for c in ("every", "seeded")))
-        reached = moved.unionByName(begun).groupBy("along", "host").agg(F.sum("every").alias("every"), F.sum("seeded").alias("seeded"))
+        moved = ways.join(reached.withColumnRenamed("host", "next"), ["trusts", "next"]).select(
+            "trusts", "host", F.lit(0.0).alias("ends"), F.lit(0.0).alias("goes_on"), (F.col("share") * F.col("chance")).alias("later"))
+        reached = (moved.unionByName(start.withColumn("later", F.lit(0.0))).groupBy("trusts", "host")
+                   .agg((F.sum("ends") + F.sum("goes_on") * F.sum("later")).alias("chance")))
         if done % 3 == 0:
             reached = store(reached, "host-walks")
-    part = F.col("seeded") / F.col("every")
-    return reached.groupBy("host").agg(F.max(F.when(F.col("along"), part)).alias("trust"), F.max(F.when(~F.col("along"), part)).alias("distrust"))
+    return reached.groupBy("host").agg(F.max(F.when(F.col("trusts"), F.col("chance"))).alias("trust"), F.max(F.when(~F.col("trusts"), F.col("chance"))).alias("distrust"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
@@ -95,10 +98,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> D
     that nothing links to a seed.
     """
     split = pages.select("page_id", "html", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = split.select("page_id", "host", "path", matching_rule(rules).alias("match"))
-    of = lambda verdict: F.avg(F.when(F.col("match.verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = ruled.where("host <> ''").groupBy("host").agg(of("allow").alias("allowed"), of("block").alias("blocked"))
-    hosts = spread(store(link_edges(split), "host-edges"), seeds)
+    ruled = split.select("page_id", "host", "path", matching_rule(rules, F.col("path")).alias("match"))
+    edges = store(link_edges(split), "host-edges")
+    # Hosts that are only linked to have no page; for them, as for pages under no rule of their own, the rules for whole hosts count.
+    linked = edges.select(F.explode(F.array("source", "target")).alias("host")).distinct().join(ruled.select("host").distinct(), "host", "left_anti")
+    known = ruled.where("host <> ''").select("host", "match.verdict").unionByName(linked.withColumn("verdict", F.lit(None).cast("string")))
+    known = known.groupBy("host", "verdict").count().withColumn("verdict", F.coalesce("verdict", matching_rule(rules, F.lit("/"))["verdict"]))
+    of = lambda verdict: F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0)) / F.sum("count")
+    seeds = known.groupBy("host").agg(of("allow").alias("allowed"), of("block").alias("blocked"))
+    hosts = spread(edges, seeds)
     spreads = F.coalesce(F.col("distrust") - F.col("trust"), F.lit(0.0)) > threshold
     return (ruled.join(hosts, "host", "left")
             .select("page_id", "host", "path", F.col("match.rule").alias("rule"),

@@ -197,6 +197,17 @@ def test_url_verdicts(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in host_trust.judge_urls(pages, rules).collect()}
     assert got[0] == got[1] == ("", "", None, "allow") and got[2][:3] == ("a.b.net", "", None)
     assert got[3] == ("a.b.net", "/x", "net/", "block") and got[4][2:] == ("good.net/en/", "allow") and got[6][3] == "allow"
+    assert got[5][3] == "block"
+
+
+def test_hosts_that_link_to_blocked_ones_are_blocked_however_many_they_are(spark):
+    links = lambda *hosts: "".join(f'<a href="http://{h}/">' for h in hosts)
+    rows = [(i, f"http://f{i}.org/", links("bad.net")) for i in range(40)]
+    rows += [(50, "http://mixed.org/", links("bad.net", "good.com", "fine.org")), (51, "http://good.com/", links("fine.org")), (52, "http://fine.org/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r for r in host_trust.judge_urls(pages, [("net/", "block"), ("good.com/", "allow")]).collect()}
+    assert {i: r.verdict for i, r in got.items()} == {i: "block" if i < 40 else "allow" for i in got} and len(got) == 43
+    assert got[52].trust > 0.4 and got[52].distrust == 0
 
 
 def test_classifiers_on_held_out_documents(spark, sf_small, odd):
