@@ -9,13 +9,15 @@
   building any pair.  Rules whose pairs exceed ``ppc`` of all messy x
   gazetteer pairs are never chosen.  Each round is one aggregate over the
   labelled matches and picks the rule with the lowest cost per newly
-  covered match, ties broken by rule name.
+  covered match, ties broken by rule name, until no rule covers another.
 * ``sample_pairs`` / ``pairs_to_label``: pairs for people to label next.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -34,8 +36,6 @@ from geoweave.plans.matching import (prepare_gazetteer, prepare_queries, query_c
                                      score_pairs)
 
 PPC = 0.1                      # a rule may pair at most this share of all pairs
-MAX_RULES = 4
-MAX_PAIRS_PER_RECORD = 200.0   # cost budget of one rule, in pairs per messy address
 _ROWS = "__rows__"             # sentinel key counting a side's rows
 
 
@@ -117,10 +117,11 @@ def rule_coverage(labels: DataFrame, rules=tuple(RULE_POOL)) -> DataFrame:
 
 
 def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFrame,
-                         ppc: float = PPC, max_rules: int = MAX_RULES,
-                         max_pairs_per_record: float = MAX_PAIRS_PER_RECORD) -> tuple[list[str], DataFrame]:
+                         ppc: float = PPC, tried: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
     """Choose blocking rules; returns (chosen rules in order, per-rule statistics).
 
+    Rules named in ``tried`` are left out; without any, the starter rules are
+    chosen if no rule covers a labelled match.
     Only per-rule numbers (one row per pool rule) come back to the driver.
     """
     rules = list(RULE_POOL)
@@ -132,12 +133,11 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
                      F.sum("target").alias("matches"), F.count(F.lit(1)).alias("pairs")).first()
     n_match = int(totals["matches"] or 0)
     n_distinct = int(totals["pairs"] or 0) - n_match
-    eligible = [r for r in rules
-                if costs[r]["pair_share"] <= ppc and costs[r]["pairs_per_record"] <= max_pairs_per_record]
+    eligible = [r for r in rules if costs[r]["pair_share"] <= ppc and r not in tried]
     chosen: list[str] = []
     gains: dict[str, int] = {}
     matches = cov.where(F.col("target") == 1)
-    while len(chosen) < max_rules and n_match > 0:
+    while n_match > 0:
         covered = F.lit(False)
         for r in chosen:
             covered = covered | (F.col(r) == 1)
@@ -154,7 +154,7 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
         chosen.append(best)
         gains[best] = int(row[best])
     cov.unpersist()
-    if not chosen:
+    if not chosen and not tried:
         chosen = list(STARTER_MODEL.rules)
     stats = spark.createDataFrame(
         [(r, chosen.index(r) + 1 if r in chosen else None, gains.get(r),
@@ -284,16 +284,16 @@ def train_matcher(spark: SparkSession, new_labels: DataFrame, messy: DataFrame,
 
 
 def relink_unmatched(spark: SparkSession, labels: DataFrame, messy: DataFrame, gazetteer: DataFrame,
-                     max_rounds: int = 3, target_unlinked: float = 0.05) -> DataFrame:
+                     target_unlinked: float = 0.05) -> DataFrame:
     """Rounds of retraining and linking until few rows stay unlinked.
 
     Round 1 learns the model and links.  Each later round learns blocking
-    rules again with one more rule allowed, re-blocks both sides and links
-    the rows still unlinked; existing links never change.  Rounds stop when
-    the unlinked share falls to ``target_unlinked``, when a round links
-    nothing, or after ``max_rounds``.  The table is checkpointed between
-    rounds so lineage stays short.  Returns the final table with the round
-    in which each row was linked.
+    rules from those not tried yet, re-blocks both sides and links the rows
+    still unlinked; existing links never change.  Rounds stop when the
+    unlinked share falls to ``target_unlinked``, when a round links nothing,
+    or when no rule is left.  The table is checkpointed between rounds so
+    lineage stays short.  Returns the final table with the round in which
+    each row was linked.
     """
     from geoweave.plans.matching import link_records
     from geoweave.session import checkpoint_root
@@ -301,8 +301,12 @@ def relink_unmatched(spark: SparkSession, labels: DataFrame, messy: DataFrame, g
     weights, intercept = fit_scorer(labels)
     current = messy.withColumn("link_round", F.when(F.col("address_id").isNotNull(), F.lit(0)))
     total = current.count()
-    for rnd in range(1, max_rounds + 1):
-        rules, _ = learn_blocking_rules(labels, current, gazetteer, max_rules=MAX_RULES + rnd - 1)
+    tried: list[str] = []
+    for rnd in count(1):
+        rules, _ = learn_blocking_rules(labels, current, gazetteer, tried=tried)
+        if not rules:
+            break
+        tried += rules
         model = MatchModel(tuple(rules), weights, intercept)
         before = current.where(F.col("address_id").isNull()).count()
         linked, _ = link_records(current, gazetteer, model)

@@ -137,6 +137,19 @@ def test_learned_rules_respect_pair_share(spark, sf_tiny):
     assert [r["rule"] for r in sorted(chosen, key=lambda r: r["chosen_order"])] == rules
 
 
+def test_rules_are_learned_until_no_match_is_left(spark):
+    """One match needs a rule that makes 300 pairs per address, a twelfth of all."""
+    streets = [f"{a}{b}{c}" for a in "bcdfghjklm" for b in "aeiou" for c in "nprstvxz"]
+    rows = [f"100 {s}" for s in streets[:300]] + [f"{1000 + i} {streets[i % 400]}" for i in range(3400)]
+    gazetteer = spark.createDataFrame([(a,) for a in rows], "complete_address string")
+    messy = spark.createDataFrame([("100 oak",)], "complete_address string")
+    labels = spark.createDataFrame([("100 oak", "100 zebra", "match", 1, 1, 1)],
+                                   "messy_address string, canonical_address string, label string, round int, labelled_at int, label_id int")
+    rules, stats = tr.learn_blocking_rules(labels, messy, gazetteer)
+    assert rules == ["num"] and stats.where("rule = 'num'").first()["pairs_per_record"] == 300
+    assert tr.learn_blocking_rules(labels, messy, gazetteer, tried=rules)[0] == []
+
+
 def test_key_array_skips_blank_components(spark):
     df = spark.createDataFrame([("lakeport, il 60402",)], "a string")
     keys = with_address_components(df, "a", "c").select(key_array(list(RULE_POOL), F.col("c")).alias("k")).first()["k"]
