@@ -33,17 +33,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    gone = small_side(store(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates"))
-    return docs.join(gone, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    """Keep one document of each group of near duplicates, the one with the smallest id, and one row of equal ones.
+
+    Documents are told apart by doc_id and a fingerprint of the text; those
+    without an id come last.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("print")))
+    groups = near_duplicates.group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    told = groups.groupBy(F.col("doc_id").alias("_key")).agg(F.max(F.expr("doc_id <> component_id")).alias("_gone"), F.count("*").alias("_rows"))
+    told = small_side(store(told.where("_gone or _rows > 1"), "near-duplicates"))
+    marked = keyed.join(told, "_key", "left")
+    # Only rows that have an equal are shuffled with their texts.
+    kept = marked.where("_gone is null").unionByName(marked.where("not _gone").dropDuplicates(["_key"]))
+    return kept.select(*(f"`{c}`" for c in docs.columns))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item go."""
     passages = contamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = small_side(store(passages.select("doc_id").distinct(), "contaminated"))
-    return docs.join(hit, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
+    hit = small_side(store(passages.select(F.col("doc_id").alias("hit_id"), F.col("print").alias("hit_print")).distinct(), "contaminated"))
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.xxhash64("text") == F.col("hit_print")), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

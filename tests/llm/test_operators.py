@@ -241,6 +241,16 @@ def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark, odd, sf_small):
     assert sorted(r.text for r in kept.collect()) == sorted(t for t in [*ODD_TEXTS, "a b"] if t and any(map(str.isalpha, t)))
 
 
+def test_documents_that_share_an_id_are_told_apart(spark, scratch_dir):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (3, text("b")), (3, text("c")), (None, text("a")), (None, text("d")), (None, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = lambda df: sorted((r.doc_id or 0, r.text[0]) for r in df.collect())
+    assert order(corpus_pipeline.remove_near_duplicates(spark, docs, "")) == [(0, "d"), (1, "a"), (2, "b"), (3, "c")]
+    spark.createDataFrame([(1, text("b")), (2, text("d"))], "item_id long, text string").write.parquet(os.path.join(scratch_dir, "benchmark.parquet"))
+    assert order(corpus_pipeline.remove_contaminated(spark, docs, scratch_dir)) == [(0, "a"), (1, "a"), (1, "a"), (3, "c")]
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert near_duplicates.group_near_duplicates(none).count() == 0
