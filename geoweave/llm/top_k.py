@@ -1,12 +1,12 @@
-"""Exact top-k search by inner product, reading sorted lists without random access.
+"""Exact top-k search by inner product: sorted lists rule vectors out, the rest are scored in full.
 
 Each dimension has the vectors in the order of their component, which for a
 negative query component is read from the other end.  All lists are read to
 the same depth.  What has been read gives every vector a lower and an upper
 bound of its score, since an unread component lies between the last one read
 and the end of its list.  Vectors whose upper bound can't reach the k-th best
-lower bound drop out; when reading on would settle few more, the components
-still missing of those left are read and their scores are final.
+lower bound drop out.  This is done at the depths in DEPTHS; then the whole
+vectors of those left are read and their scores are final.
 
 Rows are packed into blocks.  Every block of queries meets every block of
 vectors in a task of its own, which returns the best k of that block, and the
