@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import bpe, contamination, host_trust, language, line_chunks, near_duplicates, secret_scan, top_k, toxicity, warc
+from geoweave.llm import bpe, contamination, host_trust, language, line_chunks, near_duplicates, secret_scan, source_divergence, top_k, toxicity, warc
 from geoweave.llm.samples import held_out
 from geoweave.session import scratch_path
 from geoweave.sources.tables import read_table
@@ -91,3 +91,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     tagger = language.train(documents)
     named = documents.select("doc_id", held_out().alias("held_out"), language.identify(F.col("text"), tagger).alias("l"))
     return named.select("doc_id", "held_out", F.col("l.language").alias("lang_pred"), F.col("l.score").alias("score"))
+
+
+def source_divergence_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What sets the wording of each source apart from others of its language."""
+    return source_divergence.audit_sources(read_table(spark, tables, "documents"))
