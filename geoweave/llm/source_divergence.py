@@ -44,39 +44,29 @@ MOST_TERMS = 50
 # beyond ASCII themselves, anything else a space.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
-TERMS = "array<struct<term: binary, n: bigint>>"
+# One document: its distinct terms, each with a space after it, and the number of times it has each, as 64-bit integers.
+TERMS = "lang string, source string, terms binary, counts binary"
 
 
-def lists_of(lengths: list[int], *columns: tuple[str, pa.Array]) -> pa.ListArray:
-    offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([c for _, c in columns], [n for n, _ in columns]))
-
-
-def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's distinct terms with their number of occurrences."""
     for batch in batches:
-        lengths, terms, counts = [], [], []
-        for text in batch.column("text"):
-            found = Counter(text.as_py().translate(LETTERS).split())
-            lengths.append(len(found))
-            terms += found
-            counts += found.values()
-        listed = lists_of(lengths, ("term", pa.array(terms, pa.binary())), ("n", pa.array(counts, pa.int64())))
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), listed], ["lang", "source", "terms"])
+        found = [Counter(text.as_py().translate(LETTERS).split()) for text in batch.column("text")]
+        columns = [b"".join(t + b" " for t in terms) for terms in found], [np.fromiter(terms.values(), np.int64, len(terms)).tobytes() for terms in found]
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), *(pa.array(c, pa.binary()) for c in columns)], ["lang", "source", "terms", "counts"])
 
 
 class Terms:
     """The terms of a batch of documents, one after another."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.lengths = batch.column("terms").value_lengths().to_numpy(zero_copy_only=False)
-        self.owners = np.repeat(np.arange(len(batch)), self.lengths)
-        self.listed = batch.column("terms").flatten()
-        names = self.listed.field("term")
-        _, offsets, data = names.buffers()
-        bounds = np.frombuffer(offsets, np.int32)[names.offset:names.offset + len(names) + 1].astype(np.int64) if len(names) else np.zeros(1, np.int64)
-        self.starts, self.sizes = bounds[:-1], np.diff(bounds)
-        self.bytes = np.frombuffer(data, np.uint8) if len(names) else np.zeros(0, np.uint8)
+        self.batch = batch
+        texts = batch.column("terms").to_pylist()
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        ends = np.flatnonzero(self.bytes == 32)
+        self.starts = np.concatenate([[0], ends[:-1] + 1]) if len(ends) else ends
+        self.sizes = ends - self.starts
+        self.owners = np.searchsorted(np.cumsum(list(map(len, texts))), self.starts, "right")
         self.langs = pd.util.hash_array(np.array([*batch.column("lang").to_pylist(), None], object)[:-1])
 
     def prefixes(self, at: np.ndarray, length: int) -> np.ndarray:
@@ -97,6 +87,14 @@ class Terms:
             alive = alive[~reached]
         return alive
 
+    def table(self, at: np.ndarray) -> pa.Table:
+        """(lang, source, term, n) of the terms numbered ``at``."""
+        whole = pa.BinaryArray.from_buffers(pa.binary(), 2 * len(self.starts), [None, pa.py_buffer(np.append(np.stack([self.starts, self.starts + self.sizes], 1), len(self.bytes)).astype(np.int32)), pa.py_buffer(self.bytes)])
+        counts = np.frombuffer(b"".join(self.batch.column("counts").to_pylist()), np.int64)
+        owners = pa.array(self.owners[at])
+        return pa.table({"lang": self.batch.column("lang").take(owners), "source": self.batch.column("source").take(owners),
+                         "term": whole.take(pa.array(2 * at)), "n": counts[at]})
+
 
 def count_prefixes(length: int, levels: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(prefix, documents, longest) of the terms left: documents that hold a prefix of ``length`` bytes, and the longest such term."""
@@ -147,30 +145,35 @@ def refine(terms: DataFrame, least: int) -> dict[int, np.ndarray]:
         length *= 2
 
 
-def keep_terms(levels: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The documents with only those terms that no level discards."""
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms = Terms(batch)
-            alive = terms.left(levels)
-            lengths = np.bincount(terms.owners[alive], minlength=len(batch))
-            listed = terms.listed.take(pa.array(alive))
-            columns = lists_of(lengths, ("term", listed.field("term")), ("n", listed.field("n")))
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("source"), columns], ["lang", "source", "terms"])
+def count_left(levels: dict[int, np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(lang, source, term, documents, n) of the terms that no level discards, added up over many documents."""
+    def merged(held: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(held).group_by(["lang", "source", "term"]).aggregate([("n", "count"), ("n", "sum")])
+        return sums.rename_columns({"n_count": "documents", "n_sum": "n"}).select(["lang", "source", "term", "documents", "n"]).to_batches()
 
-    return kept
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        for terms in map(Terms, batches):
+            held.append(terms.table(terms.left(levels)))
+            if sum(map(len, held)) > HELD:
+                yield from merged(held)
+                held = []
+        if held:
+            yield from merged(held)
+
+    return counted
 
 
 def count_frequent(terms: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """(lang, source, term, n): occurrences of every term in at least ``least`` documents of its language.
+    """(lang, term, lang_n, found): every term in at least ``least`` documents of its language.
 
-    ``terms`` holds one row per document, as ``count_terms`` returns it.
+    ``terms`` holds one row per document, as ``list_terms`` returns it.
+    ``lang_n`` counts a term's occurrences, ``found`` maps sources to theirs.
     """
-    left = terms.mapInArrow(keep_terms(refine(terms, least)), terms.schema)
-    counts = store(left.select("lang", "source", F.explode("terms").alias("t")).groupBy("lang", "source", F.col("t.term").alias("term"))
-                   .agg(F.count("*").alias("documents"), F.sum("t.n").alias("n")), "term-counts")
-    frequent = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least)
-    return counts.drop("documents").join(frequent.select("lang", "term"), ["lang", "term"])
+    counts = terms.mapInArrow(count_left(refine(terms, least)), "lang string, source string, term binary, documents long, n long")
+    by_source = counts.groupBy("lang", "term", "source").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
+    return (by_source.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("lang_n"), F.collect_list(F.struct("source", "n")).alias("found"))
+            .where(F.col("documents") >= least).select("lang", "term", "lang_n", F.map_from_entries("found").alias("found")))
 
 
 def share(n: str, total: str, terms: str) -> str:
@@ -191,29 +194,25 @@ def audit_sources(documents: DataFrame) -> DataFrame:
     """
     limit_batches()
     plain = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    terms = store(plain.mapInArrow(count_terms, f"lang string, source string, terms {TERMS}"), "document-terms")
-    counts = store(count_frequent(terms), "frequent-terms")
-    frequent = counts.select("lang", "term").distinct()
-    kept = frequent.groupBy("lang").agg(F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = (terms.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
-               .select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")))
-    sources = store(sources, "sources")
-
-    of_lang = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    shares = (counts.join(in_lang, ["lang", "term"]).join(sources, ["lang", "source"]).join(of_lang, "lang")
-              .selectExpr("lang", "source", "cast(term as string) as item", f"{share('n', 'total', 'terms')} - ({share('lang_n', 'lang_total', 'terms')}) as value"))
+    terms = store(plain.mapInArrow(list_terms, TERMS), "document-terms")
+    frequent = store(count_frequent(terms), "frequent-terms")
+
+    totals = frequent.select("lang", F.explode("found").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    langs = frequent.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    sources = store(terms.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total"]), "sources")
+
+    # Every source gives every frequent term of its language a share.
+    shares = store(frequent.join(sources, "lang").selectExpr(
+        "lang", "source", "cast(term as string) as item", "found[source] as n", f"{share('coalesce(found[source], 0)', 'total', 'terms')} as p",
+        f"{share('lang_n', 'lang_total', 'terms')} as q"), "term-shares")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    top = shares.where("value > 0").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MOST_TERMS)
-
-    # Every source gives every frequent term of its language a share, so each pair of sources meets on all of them.
-    every = (frequent.join(sources, "lang").join(counts, ["lang", "source", "term"], "left")
-             .selectExpr("lang", "term", "source", f"{share('coalesce(n, 0)', 'total', 'terms')} as p"))
-    every = store(every, "term-shares")
-    apart = (every.join(every.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q")), ["lang", "term"]).where("source < item")
-             .groupBy("lang", "source", "item").agg(F.sum(F.abs(F.col("p") - F.col("q"))).alias("value")))
-    both = apart.union(apart.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
+    top = (shares.where("n > 0 and p > q").select("lang", "source", "item", (F.col("p") - F.col("q")).alias("value"))
+           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= MOST_TERMS))
+
+    other = shares.select("lang", F.col("source").alias("other"), "item", F.col("p").alias("other_p"))
+    apart = (shares.join(other, ["lang", "item"]).where("source < other").groupBy("lang", "source", "other")
+             .agg(F.sum(F.abs(F.col("p") - F.col("other_p"))).alias("value")))
+    both = apart.union(apart.select("lang", "other", "source", "value")).withColumnRenamed("other", "item")
     pairs = (sources.select("lang", "source").join(sources.select("lang", F.col("source").alias("item")), "lang").where("source <> item")
              .join(both, ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
              .withColumn("rank", F.row_number().over(order)))
