@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm import bpe, contamination, host_trust, language, line_chunks, near_duplicates, secret_scan, source_divergence, top_k, toxicity, warc
+from geoweave.llm import bpe, contamination, host_trust, language, line_chunks, near_duplicates, nearest, secret_scan, source_divergence, top_k, toxicity, warc
 from geoweave.llm.samples import held_out
 from geoweave.session import scratch_path
 from geoweave.sources.tables import read_table
@@ -96,3 +96,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def source_divergence_audit(spark: SparkSession, tables: str) -> DataFrame:
     """What sets the wording of each source apart from others of its language."""
     return source_divergence.audit_sources(read_table(spark, tables, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """About the twenty nearest neighbours of every twentieth vector."""
+    vectors = read_table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.nearest(vectors.where("id % 20 = 0"), vectors, 20).withColumnRenamed("id", "vec_id")
