@@ -202,6 +202,23 @@ def encode(text: str | Column, tokenizer: str | None = None) -> Column:
     return token_ids(text)
 
 
+def encode_and_decode(text: str | Column, tokenizer: str | None = None) -> Column:
+    """struct<ids: array<int>, decoded: string>: the token ids of each whole text and what they decode to.
+
+    Both come from one call, so no plan can encode a text twice.
+    """
+    path = tokenizer or default_tokenizer()
+
+    limit_batches()
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def token_ids_and_text(texts: pa.Array) -> pa.Array:
+        ids = encoder(path).encode(pc.fill_null(texts, "").to_pylist())
+        return pa.StructArray.from_arrays([ids, encoder(path).decode(ids)], ["ids", "decoded"])
+
+    return token_ids_and_text(text)
+
+
 def decode(ids: str | Column, tokenizer: str | None = None) -> Column:
     """string: the text of each list of token ids, special tokens included; null for null."""
     path = tokenizer or default_tokenizer()

@@ -67,10 +67,9 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded to tokens and decoded again."""
-    ids = read_table(spark, tables, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                       sha256(F.col("decoded")).alias("decoded_sha256"))
+    coded = read_table(spark, tables, "documents").select("doc_id", bpe.encode_and_decode(F.col("text")).alias("t"))
+    return coded.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"), sha256(F.array_join(F.col("t.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                        sha256(F.col("t.decoded")).alias("decoded_sha256"))
 
 
 def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:

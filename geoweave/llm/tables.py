@@ -9,6 +9,8 @@ from geoweave.session import scratch_path
 
 # A side of a join is sent to every task only up to so many narrow rows.
 BROADCAST_ROWS = 200_000
+# A task holds this much of a file before it writes it; rows here may be whole texts.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
@@ -18,7 +20,7 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     that did it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
