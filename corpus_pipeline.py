@@ -57,8 +57,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, and the text that they decode to."""
-    ids = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+    return docs.select("doc_id", bpe.encode_and_decode(F.col("text")).alias("t")).select("doc_id", "t.ids", "t.decoded")
 
 
 STAGES = [
