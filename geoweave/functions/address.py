@@ -77,6 +77,31 @@ _PATTERN = (
 )
 _REPLACEMENT = "|".join(f"${i}" for i in range(1, len(COMPONENTS) + 1))
 
+# What follows the street has 13 words at most (type 1, unit 2, city 6, state 3,
+# ZIP 1), and number and direction stand before it.  Words between so many at
+# both ends are street whatever they are, so the expression needn't see them.
+_FIRST_WORDS, _LAST_WORDS = 4, 16
+# Stands for these words; no parse form has a comma.
+_BETWEEN = ","
+
+
+def _ends(form: Column) -> Column:
+    """A parse form with the middle words of a long text left out: the expression takes far longer than in proportion."""
+    words = F.split(form, " ")
+    ends = F.concat_ws(" ", F.slice(words, 1, _FIRST_WORDS), F.lit(_BETWEEN), F.slice(words, -_LAST_WORDS, _LAST_WORDS))
+    return F.when(F.size(words) > _FIRST_WORDS + _LAST_WORDS, ends).otherwise(form)
+
+
+def _groups(ends: Column) -> Column:
+    return F.split(F.regexp_replace(ends, _PATTERN, _REPLACEMENT), r"\|", -1)
+
+
+def _whole_street(form: Column, street: Column) -> Column:
+    """The street with the words that ``_ends`` left out."""
+    words = F.split(form, " ")
+    middle = F.array_join(F.slice(words, _FIRST_WORDS + 1, F.greatest(F.size(words) - _FIRST_WORDS - _LAST_WORDS, F.lit(0))), " ")
+    return F.when(F.contains(street, F.lit(_BETWEEN)), F.replace(street, F.lit(_BETWEEN), middle)).otherwise(street)
+
 
 def _lookup(mapping: dict[str, str], c: Column) -> Column:
     m = F.create_map(*[F.lit(x) for kv in sorted(mapping.items()) for x in kv])
@@ -96,7 +121,7 @@ def parse_form(c: Column) -> Column:
 def _components(form: Column, groups: Column) -> Column:
     ok = F.size(groups) == len(COMPONENTS)
     parts = {name: F.when(ok, groups[i]).otherwise(F.lit("")) for i, name in enumerate(COMPONENTS)}
-    parts["street"] = F.when(ok, parts["street"]).otherwise(form)
+    parts["street"] = F.when(ok, _whole_street(form, parts["street"])).otherwise(form)
     parts["direction"] = _lookup(DIRECTIONS, parts["direction"])
     parts["street_type"] = _lookup(STREET_TYPES, parts["street_type"])
     parts["state"] = _lookup(STATES, parts["state"])
@@ -133,7 +158,7 @@ def with_address_components(df: DataFrame, text: Column | str, out: str) -> Data
     text_col = F.col(text) if isinstance(text, str) else text
     form, groups = f"_{out}_form", f"_{out}_groups"
     return (df.withColumn(form, parse_form(text_col))
-            .withColumn(groups, F.split(F.regexp_replace(F.col(form), _PATTERN, _REPLACEMENT), r"\|", -1))
+            .withColumn(groups, _groups(_ends(F.col(form))))
             .withColumn(out, _components(F.col(form), F.col(groups)))
             .drop(form, groups))
 
@@ -145,4 +170,4 @@ def address_components(c: Column) -> Column:
     which evaluates the parse once per row.
     """
     form = parse_form(c)
-    return _components(form, F.split(F.regexp_replace(form, _PATTERN, _REPLACEMENT), r"\|", -1))
+    return _components(form, _groups(_ends(form)))

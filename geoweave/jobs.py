@@ -16,7 +16,8 @@ from geoweave.operators.scoring import FEATURES
 from geoweave.operators.versions import read_latest, write_version
 from geoweave.plans import geocoding as gc
 from geoweave.plans import matching as mt
-from geoweave.plans.linking import link_table
+from geoweave.plans.linking import link_exports, link_table
+from geoweave.plans import containment, quality, relinking
 from geoweave.plans import training as tr
 from geoweave.session import scratch_path, spread
 from geoweave.plans import licenses as lic
@@ -28,7 +29,7 @@ from geoweave.operators.links import write_back_exact_text_links
 from geoweave.plans import gazetteer as gz
 from geoweave.plans import messy as ms
 from geoweave.plans import requests as rq
-from geoweave.sources.tables import (ADDRESS_POINTS, GEOCODE_REQUESTS, LABELLED_PAIRS, MESSY_RECORDS, table_path,
+from geoweave.sources.tables import (ADDRESS_POINTS, CHECKED_RECORDS, GEOCODE_REQUESTS, LABELLED_PAIRS, MESSY_RECORDS, table_path,
                                      read_table)
 
 
@@ -292,8 +293,23 @@ def train_matcher(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relink_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tr.relink_unmatched(spark, _labels(spark, tables_dir), _messy(spark, tables_dir),
-                               _gazetteer(spark, tables_dir))
+    """Link the pending records in rounds; each round learns from what the one before left over."""
+    return relinking.relink_unmatched(_labels(spark, tables_dir), _messy(spark, tables_dir), _gazetteer(spark, tables_dir),
+                                      current_model(spark, tables_dir))[0]
+
+
+def link_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall of the current model on records whose true address was looked up."""
+    checked = read_table(spark, tables_dir, CHECKED_RECORDS)
+    pending = checked.select("check_id", "complete_address", F.lit(None).cast("long").alias("address_id"), F.lit(None).cast("double").alias("match_confidence"))
+    gazetteer = _gazetteer(spark, tables_dir)
+    _, matches = mt.link_records(pending, gazetteer, current_model(spark, tables_dir), key="check_id")
+    winners = matches.where("rank = 1").select(F.col("messy_id").alias("check_id"), F.col("canonical_id").alias("gazetteer_id"))
+    return quality.link_quality(checked, winners, gazetteer)
+
+
+def unsupervised_match_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.field_weights(lic.parse_records(_exports(spark, tables_dir)), _points(spark, tables_dir))
 
 
 # --- license exports ------------------------------------------------------
@@ -329,7 +345,10 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def license_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lic.license_key_violations(_exports(spark, tables_dir))
+    """Load the exports keyed by license_id and return what stopped the loads that failed."""
+    target = scratch_path(spark, "keyed-exports")
+    lic.load_exports(_exports(spark, tables_dir), target, key="license_id")
+    return spark.read.parquet(f"{target}/_key_violations")
 
 
 def compose_license_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,10 +356,17 @@ def compose_license_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def load_license_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lic.messy_tables(_exports(spark, tables_dir)).select(
+    """Write a typed table per export and return their common columns as read back."""
+    return lic.load_exports(_exports(spark, tables_dir), scratch_path(spark, "license-tables")).select(
         "export_id", "id", "complete_address", "address_id", "match_confidence")
 
 
+def link_license_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From raw exports to linked tables in one run."""
+    return link_exports(_exports(spark, tables_dir), _gazetteer(spark, tables_dir), current_model(spark, tables_dir), scratch_path(spark, "linked-exports")).select(
+        "export_id", "record_no", "complete_address", "address_id", "match_confidence")
+
+
 # --- footprints -----------------------------------------------------------
 
 
@@ -374,6 +400,15 @@ def load_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fp.load_footprints(_shapes(spark, tables_dir), scratch_path(spark, "footprints"))
 
 
+def footprint_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the footprints with all attributes and return the table as read back."""
+    return fp.write_footprint_table(_shapes(spark, tables_dir), scratch_path(spark, "footprint-table"))
+
+
+def points_in_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return containment.points_in_footprints(_shapes(spark, tables_dir), _points(spark, tables_dir))
+
+
 def link_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fp.load_footprints(_shapes(spark, tables_dir))
     linked = _linked_version(spark, tables_dir, table, "id")

@@ -133,3 +133,14 @@ def read_training_file(spark, path: str):
                        for label in LABELS)
     return match.unionByName(distinct).select(F.col("pair")[0]["complete_address"].alias("messy_address"),
                                               F.col("pair")[1]["complete_address"].alias("canonical_address"), "label")
+
+
+def update_training_file(saved: str, new_labels: DataFrame, path: str) -> None:
+    """Write the training file ``saved`` with new labels merged in to ``path``, another file.
+
+    A newly labelled pair takes its latest new label, any other keeps its
+    saved one.  A missing saved file counts as empty.
+    """
+    new = merge_labels(new_labels).select(*PAIR, "label")
+    kept = read_training_file(new_labels.sparkSession, saved).join(new, PAIR, "left_anti")
+    write_training_file(kept.unionByName(new), path)

@@ -93,6 +93,37 @@ def footprint_table(shapes: DataFrame) -> DataFrame:
         F.lit(TARGET_SRID).alias("srid"))
 
 
+# The footprints table: column, raw attribute and how it is read.  The address
+# and the geometry follow these.
+ATTRIBUTES = [
+    ("id", "objectid", "as is"), ("building_id", "bldg_id", "integer"), ("building_status", "bldg_statu", "text"), ("from_address", "f_add1", "integer"),
+    ("to_address", "t_add1", "integer"), ("street_direction", "pre_dir1", "text"), ("street_name", "st_name1", "text"), ("street_type", "st_type1", "text"),
+    ("unit_name", "unit_name", "text"), ("non_standard", "non_standa", "text"), ("building_name_1", "bldg_name1", "text"), ("building_name_2", "bldg_name2", "text"),
+    ("comments", "comments", "text"), ("stories", "stories", "integer"), ("original_building_id", "orig_bldg_", "integer"), ("footprint_source", "footprint_", "text"),
+    ("create_user", "create_use", "text"), ("building_creation_date", "bldg_creat", "as is"), ("building_active_date", "bldg_activ", "as is"), ("building_end_date", "bldg_end_d", "as is"),
+    ("demolished_date", "demolished", "as is"), ("edit_date", "edit_date", "as is"), ("edit_user_id", "edit_useri", "text"), ("edit_source", "edit_sourc", "text"),
+    ("qc_date", "qc_date", "as is"), ("qc_userid", "qc_userid", "text"), ("qc_source", "qc_source", "text"), ("x_coordinate", "x_coord", "as is"),
+    ("y_coordinate", "y_coord", "as is"), ("harris_str", "harris_str", "text"), ("number_of_units", "no_of_unit", "integer"), ("number_of_stories", "no_stories", "integer"),
+    ("year_built", "year_built", "integer"), ("building_square_footage", "bldg_sq_fo", "integer"), ("building_condition", "bldg_condi", "text"), ("condition_date", "condition_", "as is"),
+    ("vacancy_status", "vacancy_st", "text"), ("label_house", "label_hous", "text"), ("street_suffix", "suf_dir1", "text"), ("shape_area", "shape_area", "as is"),
+    ("shape_len", "shape_len", "as is"),
+]
+
+
+def write_footprint_table(shapes: DataFrame, path: str) -> DataFrame:
+    """Write the footprints with all their attributes, replacing the table at ``path``, and return it as read back.
+
+    A null or repeated id raises ``KeyViolation`` before anything is written.
+    """
+    kept = usable(shapes)
+    require_unique_key(kept, ["objectid"], "footprint_shapes")
+    read = {"integer": _round_half_even, "text": trim_spaces_or_null, "as is": F.col}
+    table = kept.select(*(read[how](raw).alias(name) for name, raw, how in ATTRIBUTES), footprint_address().alias("complete_address"),
+                        F.lit(None).cast("long").alias("address_id"), reproject_polygons(polygons(F.col("parts"))).alias("geom"))
+    table.write.mode("overwrite").parquet(path)
+    return shapes.sparkSession.read.parquet(path)
+
+
 def load_footprints(shapes: DataFrame, path: str | None = None) -> DataFrame:
     """Validate ids, build the table and (when ``path`` is given) replace it there."""
     require_unique_key(usable(shapes), ["objectid"], "footprint_shapes")

@@ -8,12 +8,12 @@ table (one row per export) joined to the data records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoweave.functions.text import compose_address, slugify, sql_compose_address, sql_slugify
-from geoweave.operators.keys import KeyViolation, dense_ids, key_violations
-from geoweave.session import spread
+from geoweave.operators.keys import dense_ids, key_violations
+from geoweave.session import scratch_path, spread
 from geoweave.sources.csv_records import csv_fields, sql_fields
 
 # The 18 columns of a license export, as header slugs, in header order.
@@ -49,6 +49,10 @@ _TS_PATTERNS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "M/d/yyyy HH:mm:ss",
 _DATE_PATTERNS = ["yyyy-MM-dd", "M/d/yyyy"]
 
 
+# Columns that the loaded tables of all exports share, whatever their types.
+LOADED_COLUMNS = "id long, record_no long, complete_address string, address_id long, match_confidence double, export_id long"
+
+
 def split_exports(exports: DataFrame) -> DataFrame:
     """Every record with its fields and its export's header facts.
 
@@ -179,13 +183,6 @@ def license_key_violations(exports: DataFrame, key: str = "license_id") -> DataF
     return key_violations(parse_records(exports), key, ["export_id"]).select("export_id", key, "record_count")
 
 
-def check_key_or_fail(exports: DataFrame, key: str = "license_id") -> None:
-    """Raise ``KeyViolation`` naming the exports whose key has nulls or repeats."""
-    bad = license_key_violations(exports, key).select("export_id").distinct().limit(20).collect()
-    if bad:
-        raise KeyViolation(f"exports with a null or repeated {key}: {[r['export_id'] for r in bad]}")
-
-
 def messy_tables(exports: DataFrame) -> DataFrame:
     """Loaded license rows: dense id, composed address, empty link columns."""
     parsed = parse_records(exports)
@@ -197,32 +194,35 @@ def messy_tables(exports: DataFrame) -> DataFrame:
     })
 
 
-def load_exports(exports: DataFrame, target: str) -> list[str]:
-    """Write one typed messy table per export under ``target``/export_id=N.
+def load_exports(exports: DataFrame, target: str, key: str | None = None, link=None) -> DataFrame:
+    """Write one typed messy table per export under ``target``/export_id=N; returns the common columns of all of them.
 
-    Each export's columns take that export's inferred types; records with
-    the wrong field count are set aside under ``target``/_rejects for
-    review.  The per-export type table has one row per export and column,
-    so reading it on the driver is bounded by the number of files.
-    Returns the written paths.  Each export is written with overwrite, so
-    a reload replaces the earlier table.
+    Each column has the type inferred from its export.  Exports with the same
+    types are written together, and each write replaces only the tables of its
+    own exports.  ``target``/_types lists the types of each export,
+    ``target``/_rejects its records with the wrong field count.
+    With a ``key``, an export in which it is null or repeated fails alone: the
+    values are listed in ``target``/_key_violations, and its earlier table stays.
+    ``link`` may fill address_id and match_confidence of the loaded rows.
     """
+    spark = exports.sparkSession
     ragged_rows(exports).write.mode("overwrite").parquet(f"{target}/_rejects")
-    table = messy_tables(exports).cache()
-    types = infer_types(exports).collect()
-    by_export: dict[int, dict[str, str]] = {}
-    for r in types:
-        by_export.setdefault(r["export_id"], {})[r["column_name"]] = r["inferred_type"]
-    paths = []
-    for export_id, col_types in sorted(by_export.items()):
-        typed = [typed_column(c, col_types[c]) for c in LICENSE_COLUMNS]
-        path = f"{target}/export_id={export_id}"
-        (table.where(F.col("export_id") == export_id)
-         .select("id", *typed, "complete_address", "address_id", "match_confidence")
-         .write.mode("overwrite").parquet(path))
-        paths.append(path)
-    table.unpersist()
-    return paths
+    table = messy_tables(exports)
+    if key is not None:
+        license_key_violations(exports, key).write.mode("overwrite").parquet(f"{target}/_key_violations")
+        table = table.join(spark.read.parquet(f"{target}/_key_violations").select("export_id").distinct(), "export_id", "left_anti")
+    # Parsed once, in a folder of this run, and read by each write.
+    parsed = scratch_path(spark, "parsed-exports")
+    (table if link is None else link(table)).write.parquet(parsed)
+    table = spark.read.parquet(parsed)
+    of_export = infer_types(exports).groupBy("export_id").agg(F.array_sort(F.collect_list(F.struct("position", "inferred_type"))).alias("types"))
+    of_export.select("export_id", F.col("types.inferred_type").alias("types")).write.mode("overwrite").parquet(f"{target}/_types")
+    of_export = spark.read.parquet(f"{target}/_types")
+    for row in of_export.select("types").distinct().collect():
+        alike = table.join(of_export.where(F.col("types") == F.array(*map(F.lit, row["types"]))).select("export_id"), "export_id", "left_semi")
+        (alike.select("export_id", "id", "record_no", *map(typed_column, LICENSE_COLUMNS, row["types"]), "complete_address", "address_id", "match_confidence")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_id").parquet(target))
+    return spark.read.schema(LOADED_COLUMNS).parquet(target)
 
 
 def typed_column(name: str, type_name: str):

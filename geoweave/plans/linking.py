@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoweave.operators.model import MatchModel
 from geoweave.operators.versions import read_latest, write_version
+from geoweave.plans.licenses import load_exports
 from geoweave.plans.matching import link_records
 
 MATCH_FILE_SCHEMA = "messy_id long, canonical_id long, confidence double"
@@ -50,6 +51,27 @@ def link_table(spark: SparkSession, root: str, gazetteer: DataFrame, model: Matc
             "still_unlinked": int(counts["unlinked"])}
 
 
+def link_exports(exports: DataFrame, gazetteer: DataFrame, model: MatchModel, target: str) -> DataFrame:
+    """Load license exports with their links, in one run; returns the common columns of their tables.
+
+    Leaves one typed, linked table per export, the matches file under
+    ``target``/_matches (record "export-record_no", gazetteer id, confidence) and
+    the numbers of linked and unlinked rows of each export under
+    ``target``/_link_counts.  Running it again replaces all of them alike.
+    """
+    def link(table: DataFrame) -> DataFrame:
+        keyed = table.withColumn("record", F.concat_ws("-", "export_id", "record_no"))
+        linked, matches = link_records(keyed, gazetteer, model, key="record", matches_path=f"{target}/_text_matches")
+        (matches.where("rank = 1").select(F.col("messy_id").alias("record"), "canonical_id", "confidence")
+         .write.mode("overwrite").option("header", "false").csv(f"{target}/_matches"))
+        return linked.drop("record")
+
+    loaded = load_exports(exports, target, link=link)
+    (loaded.groupBy("export_id").agg(F.count_if(F.col("address_id").isNotNull()).alias("linked"), F.count_if(F.col("address_id").isNull()).alias("unlinked"))
+     .write.mode("overwrite").parquet(f"{target}/_link_counts"))
+    return loaded
+
+
 def _version_of(spark: SparkSession, root: str) -> int:
     from geoweave.operators.versions import latest_version
     return latest_version(spark, root) or 0

@@ -16,8 +16,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -117,11 +115,10 @@ def rule_coverage(labels: DataFrame, rules=tuple(RULE_POOL)) -> DataFrame:
 
 
 def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFrame,
-                         ppc: float = PPC, tried: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
+                         ppc: float = PPC) -> tuple[list[str], DataFrame]:
     """Choose blocking rules; returns (chosen rules in order, per-rule statistics).
 
-    Rules named in ``tried`` are left out; without any, the starter rules are
-    chosen if no rule covers a labelled match.
+    The starter rules are chosen if no rule covers a labelled match.
     Only per-rule numbers (one row per pool rule) come back to the driver.
     """
     rules = list(RULE_POOL)
@@ -133,7 +130,7 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
                      F.sum("target").alias("matches"), F.count(F.lit(1)).alias("pairs")).first()
     n_match = int(totals["matches"] or 0)
     n_distinct = int(totals["pairs"] or 0) - n_match
-    eligible = [r for r in rules if costs[r]["pair_share"] <= ppc and r not in tried]
+    eligible = [r for r in rules if costs[r]["pair_share"] <= ppc]
     chosen: list[str] = []
     gains: dict[str, int] = {}
     matches = cov.where(F.col("target") == 1)
@@ -154,7 +151,7 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
         chosen.append(best)
         gains[best] = int(row[best])
     cov.unpersist()
-    if not chosen and not tried:
+    if not chosen:
         chosen = list(STARTER_MODEL.rules)
     stats = spark.createDataFrame(
         [(r, chosen.index(r) + 1 if r in chosen else None, gains.get(r),
@@ -281,39 +278,3 @@ def train_matcher(spark: SparkSession, new_labels: DataFrame, messy: DataFrame,
           spark.read.parquet(f"{store}/sample").count(), quality["precision"], quality["recall"])],
         "store string, fingerprint string, rules array<string>, match_pairs long, distinct_pairs long, "
         "sampled_pairs long, training_precision double, training_recall double")
-
-
-def relink_unmatched(spark: SparkSession, labels: DataFrame, messy: DataFrame, gazetteer: DataFrame,
-                     target_unlinked: float = 0.05) -> DataFrame:
-    """Rounds of retraining and linking until few rows stay unlinked.
-
-    Round 1 learns the model and links.  Each later round learns blocking
-    rules from those not tried yet, re-blocks both sides and links the rows
-    still unlinked; existing links never change.  Rounds stop when the
-    unlinked share falls to ``target_unlinked``, when a round links nothing,
-    or when no rule is left.  The table is checkpointed between rounds so
-    lineage stays short.  Returns the final table with the round in which
-    each row was linked.
-    """
-    from geoweave.plans.matching import link_records
-    from geoweave.session import checkpoint_root
-    checkpoint_root(spark)
-    weights, intercept = fit_scorer(labels)
-    current = messy.withColumn("link_round", F.when(F.col("address_id").isNotNull(), F.lit(0)))
-    total = current.count()
-    tried: list[str] = []
-    for rnd in count(1):
-        rules, _ = learn_blocking_rules(labels, current, gazetteer, tried=tried)
-        if not rules:
-            break
-        tried += rules
-        model = MatchModel(tuple(rules), weights, intercept)
-        before = current.where(F.col("address_id").isNull()).count()
-        linked, _ = link_records(current, gazetteer, model)
-        current = (linked.withColumn("link_round", F.when(F.col("link_round").isNotNull(), F.col("link_round"))
-                                     .when(F.col("address_id").isNotNull(), F.lit(rnd)))
-                   .checkpoint())
-        after = current.where(F.col("address_id").isNull()).count()
-        if after == before or after <= target_unlinked * total:
-            break
-    return current

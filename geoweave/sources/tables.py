@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The six input tables the jobs read.
+# The input tables the jobs read.
 ADDRESS_POINTS = "address_points"
 FOOTPRINT_SHAPES = "footprint_shapes"
 LICENSE_EXPORTS = "license_exports"
 MESSY_RECORDS = "messy_records"
 GEOCODE_REQUESTS = "geocode_requests"
 LABELLED_PAIRS = "labelled_pairs"
+CHECKED_RECORDS = "checked_records"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -82,3 +82,18 @@ def test_repeated_id_fails_the_load(spark, sf_tiny):
     shapes = jobs._shapes(spark, sf_tiny)
     with pytest.raises(KeyViolation):
         fp.load_footprints(shapes.unionByName(shapes.limit(1)))
+
+
+def test_full_table_keeps_every_attribute(spark, sf_tiny, scratch_dir):
+    shapes = jobs._shapes(spark, sf_tiny)
+    table = fp.write_footprint_table(shapes, f"{scratch_dir}/footprint-table")
+    assert len(table.columns) == 44 and len(shapes.columns) == 43 and {raw for _, raw, _ in fp.ATTRIBUTES} == set(shapes.columns) - {"shape_type", "parts"}
+    raw = {r.objectid: r for r in shapes.collect()}
+    rows = table.collect()
+    assert len(rows) == fp.usable(shapes).count()
+    for row in rows:
+        for name, source, how in fp.ATTRIBUTES:
+            value = raw[row.id][source]
+            if value is not None and how != "as is":
+                value = round(value) if how == "integer" else value.strip(" ") or None
+            assert row[name] == value, name

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoweave import jobs
-from geoweave.operators.keys import KeyViolation
+from geoweave.operators.model import STARTER_MODEL
 from geoweave.plans import licenses as lic
+from geoweave.plans.linking import link_exports
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -97,17 +98,41 @@ def test_surrogate_ids_do_not_depend_on_input_splits(spark, sf_tiny):
     assert few.count() == few.intersect(many).count() > 0
 
 
-def test_key_violation_stops_the_load(spark, sf_tiny):
-    exports = jobs._exports(spark, sf_tiny)
-    first = exports.where(F.col("record_no") == 0).select("export_id").limit(1)
-    again = exports.join(first, "export_id").where(F.col("record_no") == 1).withColumn("record_no", F.lit(10 ** 9))
-    with pytest.raises(KeyViolation):
-        lic.check_key_or_fail(exports.unionByName(again))
-
-
-def test_load_writes_one_table_per_export(spark, sf_tiny, scratch_dir):
-    paths = lic.load_exports(jobs._exports(spark, sf_tiny), f"{scratch_dir}/licenses")
-    assert len(paths) >= 1
-    first = spark.read.parquet(paths[0])
-    assert {"id", "complete_address", "address_id", "match_confidence"} <= set(first.columns)
-    assert first.where(F.col("address_id").isNotNull()).count() == 0
+def license_records(export_id: int, records: list[dict]) -> list[tuple]:
+    """CSV records of one export; columns that a record doesn't name are empty."""
+    rows = [",".join(lic.LICENSE_COLUMNS)] + [",".join(str(r.get(c, "")) for c in lic.LICENSE_COLUMNS) for r in records]
+    return [(export_id, i, row) for i, row in enumerate(rows)]
+
+
+def test_tables_are_typed_and_a_bad_export_fails_alone(spark, scratch_dir):
+    target, schema = f"{scratch_dir}/keyed-licenses", "export_id long, record_no long, record string"
+    load = lambda *exports: lic.load_exports(spark.createDataFrame([r for e in exports for r in e], schema), target, key="license_id")
+    first = [{"license_id": 7, "ward": "4.5", "is_active": "Y", "city": "Lakeport"}, {"license_id": 8, "ward": "3", "is_active": "n"}]
+    other = [{"license_id": "A1", "ward": "3", "is_active": "1", "issue_date": "3/1/2019"}]
+    load(license_records(1, first), license_records(2, other), license_records(3, first))
+    types = {i: dict(spark.read.parquet(f"{target}/export_id={i}").dtypes) for i in (1, 2)}
+    assert [types[1][c] for c in ("license_id", "ward", "is_active")] == ["bigint", "double", "boolean"]
+    assert [types[2][c] for c in ("license_id", "ward", "is_active", "issue_date")] == ["string", "bigint", "bigint", "date"]
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/export_id=1").select("id", "license_id", "ward", "is_active").orderBy("id").collect()] == [(1, 7, 4.5, True), (2, 8, 3.0, False)]
+
+    # Export 1 comes again with a repeated key, export 2 with other types; export 3 doesn't come.
+    back = load(license_records(1, first + first), license_records(2, first[:1]))
+    assert [tuple(r) for r in spark.read.parquet(f"{target}/_key_violations").orderBy("license_id").collect()] == [(1, "7", 2), (1, "8", 2)]
+    assert {(r.export_id, r.id) for r in back.collect()} == {(1, 1), (1, 2), (2, 1), (3, 1), (3, 2)}
+    assert dict(spark.read.parquet(f"{target}/export_id=2").dtypes)["license_id"] == "bigint"
+
+
+def test_linked_exports_lose_no_record(spark, sf_tiny, scratch_dir):
+    exports, gazetteer = jobs._exports(spark, sf_tiny), jobs._gazetteer(spark, sf_tiny)
+    target = f"{scratch_dir}/linked-licenses"
+    for _ in range(2):
+        linked = link_exports(exports, gazetteer, STARTER_MODEL, target)
+        rows = {(r.export_id, r.record_no): (r.address_id, r.match_confidence) for r in linked.collect()}
+        parsed = lic.parse_records(exports).select("export_id", "record_no").collect()
+        assert len(parsed) == len(rows) == linked.count() and set(rows) == {tuple(r) for r in parsed}
+    made = {k: v for k, v in rows.items() if v[0] is not None}
+    assert made and all(0.8 < confidence <= 1 for _, confidence in made.values())
+    file = spark.read.schema("record string, gazetteer_id long, confidence double").csv(f"{target}/_matches")
+    assert {r.record for r in file.collect()} == {f"{e}-{n}" for e, n in made}
+    counts = spark.read.parquet(f"{target}/_link_counts").agg(F.sum("linked"), F.sum("unlinked")).first()
+    assert tuple(counts) == (len(made), len(rows) - len(made))

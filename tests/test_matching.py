@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -261,6 +262,11 @@ def test_stored_gazetteer_index_links_the_same(spark, sf_tiny, scratch_dir):
 
 
 def test_address_of_very_many_words(spark):
-    text = "12 " + "elm " * 5_000
-    df = spark.createDataFrame([(text,)], "complete_address string")
-    assert with_address_components(df, "complete_address", "c").select("c.number_low").first()[0] in (12, None)
+    """Words between the ends of a long text are street, whatever they are, and cost little."""
+    middle = "elm st apt 5 " * 25_000
+    df = spark.createDataFrame([(f"12 N {middle}Oak Ave Apt 7 New York, NY 10001",)], "a string")
+    parsed = with_address_components(df, normalize_address("a"), "c").select("c.*")
+    start = time.monotonic()
+    row = parsed.first()
+    assert time.monotonic() - start < 20
+    assert (row.number, row.direction, row.street, row.street_type, row.unit_id, row.city, row.state, row.zip) == ("12", "n", middle + "oak", "ave", "7", "new york", "ny", "10001")

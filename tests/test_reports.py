@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -106,3 +107,16 @@ def test_csv_files_read_like_records(spark, scratch_dir):
     parsed = lic.parse_records(recs, ["license_id", "street_name", "fee_paid"]).select(
         "license_id", "street_name", "fee_paid")
     assert sorted(tuple(r) for r in parsed.collect()) == rows
+
+
+def test_training_file_takes_the_labels_of_one_more_round(spark, scratch_dir):
+    """Made-up labels: one pair changes its mind, one is new, and texts hold quotes and line breaks."""
+    schema = "label_id long, messy_address string, canonical_address string, label string, round int, labelled_at timestamp"
+    at = datetime(2020, 1, 1)
+    old = [(1, 'a "1"', "x\ny", "match", 1, at), (2, "b", "é", "distinct", 1, at)]
+    new = [(3, "b", "é", "distinct", 2, at), (4, "b", "é", "match", 2, at), (5, "c", " c ", "distinct", 2, at)]
+    first, second = f"{scratch_dir}/labels-1", f"{scratch_dir}/labels-2"
+    lab.update_training_file(f"{scratch_dir}/no-labels", spark.createDataFrame(old, schema), first)
+    lab.update_training_file(first, spark.createDataFrame(new, schema), second)
+    got = sorted(tuple(r) for r in lab.read_training_file(spark, second).collect())
+    assert got == [('a "1"', "x\ny", "match"), ("b", "é", "match"), ("c", " c ", "distinct")]
