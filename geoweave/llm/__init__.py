@@ -2,6 +2,7 @@
 
 One module per operator: ``host_trust`` (URL filter), ``toxicity``,
 ``secret_scan``, ``top_k``, ``warc``, ``near_duplicates``, ``bpe``,
-``line_chunks``, ``contamination`` and ``language``.  ``queries`` applies each
+``line_chunks``, ``contamination``, ``language``, ``nearest``,
+``conversation_trie`` and ``source_divergence``.  ``queries`` applies each
 of them to its whole table.
 """
