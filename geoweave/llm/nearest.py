@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.llm.tables import store
+from geoweave.llm.words import limit_batches
 
 # Vectors that centroids are fitted on, at most about; and of these to each centroid.
 SAMPLE, PER_LIST = 32_768, 64
@@ -40,6 +41,10 @@ WALK = 1.08
 NEAR_LINKS, FAR_LINKS, ENTRIES = 12, 4, 8
 # Rows of one block of vectors and of one block of queries.
 BLOCK, QUERY_BLOCK = 4096, 512
+# Points that walk the graph at a time; each may meet most centroids.
+WALKERS = 64
+# Python gets so much at a time; a row may be a whole block.
+BATCH_BYTES = 64 << 20
 
 
 class ListGraph:
@@ -83,6 +88,9 @@ class ListGraph:
 
         The walk goes on from centroids that are farther than the nearest so far by a factor of ``reach`` at most.
         """
+        return np.concatenate([self._walk(points[i:i + WALKERS], reach) for i in range(0, max(len(points), 1), WALKERS)])
+
+    def _walk(self, points: np.ndarray, reach: float) -> np.ndarray:
         n = len(self.centroids)
         found = np.full((len(points), n), np.inf)
         expanded = np.zeros(found.shape, bool)
@@ -160,6 +168,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """
     usable = lambda df: df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(
         "id is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)")
+    limit_batches()
+    vectors.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     vectors, queries = usable(vectors), usable(queries)
     # A query may find itself among k + 1.
     known = store(distinct_vectors(vectors, k + 1), "distinct-vectors")
