@@ -40,7 +40,9 @@ WALK = 1.08
 # Links of each centroid to its nearest ones and to any others; entries of a search.
 NEAR_LINKS, FAR_LINKS, ENTRIES = 12, 4, 8
 # Rows of one block of vectors and of one block of queries.
-BLOCK, QUERY_BLOCK = 4096, 512
+BLOCK, QUERY_BLOCK = 4096, 128
+# Rows that a task adds to the best of its queries before it sorts them out.
+HELD = 200_000
 # Points that walk the graph at a time; each may meet most centroids.
 WALKERS = 64
 # Python gets so much at a time; a row may be a whole block.
@@ -150,10 +152,9 @@ def place(rows: DataFrame, graph: ListGraph, asking: bool) -> DataFrame:
     return rows.select("rep", "vector").mapInPandas(placed, "shard int, rep long, lists int, vector array<double>")
 
 
-def pack(placed: DataFrame, rows: int) -> DataFrame:
-    """(shard, reps, lists, vectors): the rows of each shard in blocks of about so many."""
-    blocks = placed.groupBy("shard").agg((F.count("*") / rows).cast("int").alias("more"))
-    return (placed.join(blocks, "shard").groupBy("shard", F.pmod(F.xxhash64("rep"), F.col("more") + 1).alias("block"))
+def pack(placed: DataFrame) -> DataFrame:
+    """(shard, block, reps, lists, vectors): the rows of each shard, dealt to ``blocks`` blocks by a hash."""
+    return (placed.groupBy("shard", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block"))
             .agg(F.collect_list(F.struct("rep", "lists", "vector")).alias("r")).select("shard", "block", F.col("r.rep").alias("reps"), F.col("r.lists").alias("lists"), F.col("r.vector").alias("vectors")))
 
 
@@ -176,7 +177,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     asked = store(queries.groupBy("vector").agg(F.min("id").alias("rep")), "distinct-queries")
     graph = fit(known)
 
+    def best_of(held: list[pd.DataFrame]) -> pd.DataFrame:
+        # A vector may stand in several lists.
+        once = pd.concat(held).drop_duplicates(["asked", "rep"]).sort_values(["asked", "score", "rep"], ascending=[True, False, True])
+        return once.groupby("asked").head(k + 1)
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, rows = [], 0
         for batch in batches:
             for row in batch.itertuples():
                 scores = rows_of(row.asked_vectors, graph.width) @ rows_of(row.vectors, graph.width).T
@@ -186,15 +193,21 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 best = order[np.argsort(-scores[:, order], axis=1, kind="stable")[:, :k + 1]]
                 score = np.take_along_axis(scores, best, axis=1)
                 at, _ = there = np.nonzero(score > -np.inf)
-                yield pd.DataFrame({"asked": np.asarray(row.asked_reps)[at], "rep": np.asarray(row.reps)[best[there]], "score": score[there]})
-
-    searched = pack(place(asked, graph, True), QUERY_BLOCK).select("shard", F.col("block").alias("asked_block"), *(F.col(c).alias("asked_" + c) for c in ("reps", "lists", "vectors")))
-    pairs = pack(place(known, graph, False), BLOCK).join(searched, "shard")
-    # Each pair of blocks is work for a task of its own, small as its rows are.
+                held.append(pd.DataFrame({"asked": np.asarray(row.asked_reps)[at], "rep": np.asarray(row.reps)[best[there]], "score": score[there]}))
+                rows += len(at)
+                if rows > HELD:
+                    held, rows = [best_of(held)], 0
+        if held:
+            yield best_of(held)
+
+    known_lists, asked_lists = place(known, graph, False), place(asked, graph, True)
+    sizes = known_lists.groupBy("shard").agg((F.count("*") / BLOCK + 1).cast("int").alias("blocks"))
+    # A query is in the block of the same number in every shard, and one task sees all shards for it.
+    searched = pack(asked_lists.withColumn("blocks", F.lit(asked.count() // QUERY_BLOCK + 1))).select("shard", F.col("block").alias("asked_block"), *(F.col(c).alias("asked_" + c) for c in ("reps", "lists", "vectors")))
+    pairs = pack(known_lists.join(sizes, "shard")).join(searched, "shard")
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = pairs.repartition(tasks, "shard", "block", "asked_block").mapInPandas(compare, "asked long, rep long, score double")
+    found = pairs.repartition(tasks, "asked_block").mapInPandas(compare, "asked long, rep long, score double")
     best = lambda by: Window.partitionBy(by).orderBy(F.desc("score"), "rep")
-    # A vector may stand in several lists.
     found = (found.groupBy("asked", "rep").agg(F.max("score").alias("score")).withColumn("at", F.row_number().over(best("asked"))).where(F.col("at") <= k + 1))
     listed = found.join(known.select("rep", "ids"), "rep").groupBy("asked").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
     answers = (asked.withColumnRenamed("rep", "asked").join(listed, "asked").select("vector", F.expr(f"""slice(array_sort(
