@@ -102,8 +102,9 @@ def write_back_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- gazetteer ------------------------------------------------------------
 
 def build_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the gazetteer and return the columns that the matcher reads."""
-    return gz.write_gazetteer(_points(spark, tables_dir), scratch_path(spark, "gazetteer")).select(*gz.MATCH_COLUMNS)
+    """Write the gazetteer with its block index and return the columns that the matcher reads."""
+    path = scratch_path(spark, "gazetteer")
+    return gz.write_gazetteer(_points(spark, tables_dir), path, current_model(spark, tables_dir), f"{path}-block-index").select(*gz.MATCH_COLUMNS)
 
 
 def gazetteer_shared_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +183,8 @@ def _linked_version(spark: SparkSession, tables_dir: str, table: DataFrame, key:
     """Store ``table`` as a first version, link it, and return the version that holds the links."""
     root = scratch_path(spark, "linked-table")
     write_version(table, root, note="before linking")
-    link_table(spark, root, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key=key)
+    link_table(spark, root, _gazetteer(spark, tables_dir), current_model(spark, tables_dir), key=key,
+               index_root=f"{root}-block-index")
     return read_latest(spark, root)
 
 

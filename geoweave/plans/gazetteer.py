@@ -105,24 +105,20 @@ def build_gazetteer(points: DataFrame) -> DataFrame:
     return gazetteer_table(points).select(*MATCH_COLUMNS)
 
 
-def write_gazetteer(points: DataFrame, path: str, model=None, index_path: str | None = None) -> DataFrame:
+def write_gazetteer(points: DataFrame, path: str, model=None, index_root: str | None = None) -> DataFrame:
     """Validate, then write the 56-column gazetteer to ``path``, replacing it.
 
     The key check runs first, so a failed build leaves the previous table in
-    place.  With a ``model`` and ``index_path`` the gazetteer's block index
-    (block_key, id, model_fingerprint) is written too, Parquet partitioned by
-    rule so later runs read only the rules they use.
+    place.  With a ``model`` and ``index_root`` the block index there is
+    brought up to date too, for linking to read.
     Returns the written table read back.
     """
     require_unique_key(points, ["objectid"], "address_points")
     gazetteer_table(points).write.mode("overwrite").parquet(path)
     table = points.sparkSession.read.parquet(path)
-    if model is not None and index_path is not None:
-        from geoweave.plans.matching import gazetteer_block_keys
-        (gazetteer_block_keys(table, model)
-         .withColumn("rule", F.split("block_key", r"\|")[0])
-         .withColumn("model_fingerprint", F.lit(model.fingerprint))
-         .write.mode("overwrite").partitionBy("rule").parquet(index_path))
+    if model is not None and index_root is not None:
+        from geoweave.plans.matching import update_block_index
+        update_block_index(table, model, index_root)
     return table
 
 

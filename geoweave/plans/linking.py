@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from geoweave.operators.model import MatchModel
 from geoweave.operators.versions import read_latest, write_version
 from geoweave.plans.licenses import load_exports
-from geoweave.plans.matching import link_records
+from geoweave.plans.matching import link_records, update_block_index
 
 MATCH_FILE_SCHEMA = "messy_id long, canonical_id long, confidence double"
 
@@ -32,15 +32,18 @@ def write_matches_file(matches: DataFrame, path: str) -> DataFrame:
 
 
 def link_table(spark: SparkSession, root: str, gazetteer: DataFrame, model: MatchModel,
-               key: str = "record_id") -> dict[str, int]:
+               key: str = "record_id", index_root: str | None = None) -> dict[str, int]:
     """Link the latest committed version under ``root`` and commit the result.
 
+    With ``index_root``, the gazetteer's block index there is brought up to date and read.
+
     Returns the version written, rows just linked and rows still unlinked.
     """
     current = read_latest(spark, root)
     before = current.where(F.col("address_id").isNotNull()).count()
     start = _version_of(spark, root)
-    linked, matches = link_records(current, gazetteer, model, key=key, matches_path=f"{root}/_text_matches/from-version-{start}")
+    prepared = None if index_root is None else update_block_index(gazetteer, model, index_root)
+    linked, matches = link_records(current, gazetteer, model, key=key, prepared=prepared, matches_path=f"{root}/_text_matches/from-version-{start}")
     run = f"{root}/_matches/from-version-{start}"
     write_matches_file(matches, run)
     version = write_version(linked, root, note=f"linked with model {model.fingerprint}")

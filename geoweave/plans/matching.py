@@ -19,6 +19,7 @@ from geoweave.operators.candidates import candidate_pairs, top_n
 from geoweave.operators.links import apply_links
 from geoweave.operators.model import MatchModel
 from geoweave.operators.scoring import feature_struct, logistic_score
+from geoweave.operators.versions import latest_version, read_latest, write_version
 from geoweave.session import spread
 
 LINK_THRESHOLD = 0.8        # a link needs confidence strictly above this
@@ -28,9 +29,12 @@ TOP_N = 5
 
 def prepare_gazetteer(gazetteer: DataFrame, model: MatchModel) -> DataFrame:
     """Gazetteer rows with parsed components and block keys: parsed once."""
-    g = spread(gazetteer.select(F.col("id").alias("gazetteer_id"), "address_id",
-                                normalize_address("complete_address").alias("_text")))
-    return (with_address_components(g, "_text", "g_comp").drop("_text")
+    return _key_points(spread(gazetteer.select(F.col("id").alias("gazetteer_id"), "address_id", "complete_address")), model)
+
+
+def _key_points(points: DataFrame, model: MatchModel) -> DataFrame:
+    texts = points.withColumn("complete_address", normalize_address("complete_address"))
+    return (with_address_components(texts, "complete_address", "g_comp").drop("complete_address")
             .withColumn("keys", key_array(model.rules, F.col("g_comp"))))
 
 
@@ -102,19 +106,26 @@ def block_size_profile(messy: DataFrame, gazetteer: DataFrame, model: MatchModel
             .withColumn("rule", F.split("block_key", r"\|")[0]))
 
 
-def write_prepared_gazetteer(gazetteer: DataFrame, model: MatchModel, path: str) -> None:
-    """Store the parsed, keyed gazetteer with the model's fingerprint for reuse."""
-    (prepare_gazetteer(gazetteer, model).withColumn("model_fingerprint", F.lit(model.fingerprint))
-     .write.mode("overwrite").parquet(path))
-
+def update_block_index(gazetteer: DataFrame, model: MatchModel, root: str) -> DataFrame:
+    """Bring the stored block index under ``root`` up to date and return it as a prepared gazetteer.
 
-def read_prepared_gazetteer(spark, path: str, model: MatchModel) -> DataFrame:
-    """A stored prepared gazetteer, refused unless it was keyed under ``model``."""
-    stored = spark.read.parquet(path)
-    prints = [r[0] for r in stored.select("model_fingerprint").distinct().limit(2).collect()]
-    if prints != [model.fingerprint]:
-        raise ValueError(f"gazetteer index at {path} was built for model {prints}, not {model.fingerprint}")
-    return stored.drop("model_fingerprint")
+    Every stored row has a fingerprint of the gazetteer row that it was made
+    from, and of the model.  Only new and changed rows are parsed and keyed; under another
+    model all are.  The index is written as a new version, so a stopped update leaves the old one.
+    """
+    spark = gazetteer.sparkSession
+    source = F.xxhash64(F.coalesce(F.col("address_id").cast("string"), F.lit("none")), "complete_address")
+    mark = lambda keyed: keyed.withColumn("model_fingerprint", F.lit(model.fingerprint))
+    points = gazetteer.select(F.col("id").alias("gazetteer_id"), "address_id", "complete_address", source.alias("fingerprint"))
+    if latest_version(spark, root) is None:
+        index = mark(_key_points(spread(points), model))
+    else:
+        stored = read_latest(spark, root).where(F.col("model_fingerprint") == model.fingerprint)
+        same = ["gazetteer_id", "fingerprint"]
+        changed = points.join(stored.select(*same), same, "left_anti").select(*points.columns)
+        index = stored.join(points.select(*same), same, "left_semi").unionByName(mark(_key_points(changed, model)))
+    write_version(index, root, note=f"block index under model {model.fingerprint}")
+    return read_latest(spark, root).drop("fingerprint", "model_fingerprint")
 
 
 def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
@@ -127,7 +138,7 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
     Rows already linked keep address_id and match_confidence.  An unlinked
     row takes the rank-1 match when its confidence is strictly above
     ``threshold``.  Only gazetteer rows with an address id can be linked to.
-    ``prepared`` is a stored ``prepare_gazetteer`` output for this model.  With
+    ``prepared`` is the gazetteer's block index for this model.  With
     ``matches_path``, the matches of each distinct text are written there, and
     both results are read from them, so the matching runs once.
     """
@@ -163,23 +174,18 @@ def link_records(records: DataFrame, gazetteer: DataFrame, model: MatchModel,
     return linked, record_matches
 
 
-def geocode(requests: DataFrame, gazetteer: DataFrame, model: MatchModel,
-            threshold: float = GEOCODE_THRESHOLD, n: int = TOP_N,
-            prepared: DataFrame | None = None) -> DataFrame:
-    """Up to ``n`` gazetteer matches at or above ``threshold`` per request.
+def geocode_texts(texts: DataFrame, gazetteer: DataFrame, model: MatchModel,
+                  threshold: float = GEOCODE_THRESHOLD, n: int = TOP_N,
+                  prepared: DataFrame | None = None) -> DataFrame:
+    """Up to ``n`` gazetteer matches at or above ``threshold`` of each distinct normalised text.
 
-    ``requests`` has request_id and address, one row per request.  Returns
-    (request_id, rank, gazetteer_id, confidence); rank restarts at 1 after
-    the threshold filter, in confidence order, ties to the lower id.
+    ``texts`` has the column query.  Returns (query, rank, gazetteer_id,
+    confidence); ranks count from 1 in confidence order, ties to the lower id.
     """
     g = prepare_gazetteer(gazetteer, model) if prepared is None else prepared
-    asked = spread(requests).select("request_id", normalize_address("address").alias("_query"))
-    texts = asked.select(F.col("_query").alias("query"))
-    matches = best_matches(prepare_queries(texts, model), g, model, n).where(
-        F.col("confidence") >= F.lit(threshold))
-    return (asked.where(F.col("_query") != "")
-            .join(matches.withColumnRenamed("query", "_query"), "_query")
-            .select("request_id", "rank", "gazetteer_id", "confidence"))
+    return (best_matches(prepare_queries(texts, model), g, model, n)
+            .where(F.col("confidence") >= F.lit(threshold))
+            .select("query", "rank", "gazetteer_id", "confidence"))
 
 
 def rule_names_valid(rules) -> bool:

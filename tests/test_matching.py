@@ -13,8 +13,10 @@ from geoweave.functions.address import with_address_components
 from geoweave.functions.text import normalize_address
 from geoweave.operators.blocking import RULE_POOL, key_array
 from geoweave.operators.model import STARTER_MODEL, MatchModel, load_model, save_model
+from geoweave.operators.versions import read_latest
 from geoweave.plans import matching as mt
 from geoweave.plans import training as tr
+from geoweave.plans.geocoding import geocode_batch
 
 PARSE_CASES = [
     ("4049 n la keview st", {"number": "4049", "direction": "n", "street_key": "lakeview", "street_type": "st"}),
@@ -102,7 +104,7 @@ def test_link_keeps_existing_links_and_is_stable(spark):
 
 def test_geocode_ranks_and_threshold(spark):
     reqs = spark.createDataFrame([(i, q) for i, q in enumerate(QUERIES)], "request_id long, address string")
-    hits = mt.geocode(reqs, _gazetteer(spark), STARTER_MODEL).collect()
+    hits = geocode_batch(reqs, _gazetteer(spark), STARTER_MODEL).collect()
     by_req = {}
     for h in hits:
         by_req.setdefault(h["request_id"], []).append(h)
@@ -179,7 +181,7 @@ def test_link_run_versions_and_matches_file(spark, scratch_dir):
 def test_gazetteer_index_carries_fingerprint(spark, sf_tiny, scratch_dir):
     from geoweave.plans import gazetteer as gz
     gz.write_gazetteer(jobs._points(spark, sf_tiny), f"{scratch_dir}/gz", STARTER_MODEL, f"{scratch_dir}/gz-index")
-    index = spark.read.parquet(f"{scratch_dir}/gz-index")
+    index = read_latest(spark, f"{scratch_dir}/gz-index")
     assert index.count() > 0
     assert {r["model_fingerprint"] for r in index.select("model_fingerprint").distinct().collect()} == {
         STARTER_MODEL.fingerprint}
@@ -248,17 +250,27 @@ def test_links_ignore_partitioning(spark, sf_tiny):
     assert again == base
 
 
-def test_stored_gazetteer_index_links_the_same(spark, sf_tiny, scratch_dir):
+def test_block_index_links_the_same_and_keys_only_changed_rows(spark, sf_tiny, scratch_dir, monkeypatch):
     messy, g = jobs._messy(spark, sf_tiny), jobs._gazetteer(spark, sf_tiny)
-    path = f"{scratch_dir}/prepared-gazetteer"
-    mt.write_prepared_gazetteer(g, STARTER_MODEL, path)
-    prepared = mt.read_prepared_gazetteer(spark, path, STARTER_MODEL)
+    root = f"{scratch_dir}/block-index"
+    order = lambda df: sorted(map(str, df.select("gazetteer_id", "address_id", "g_comp", "keys").collect()))
+    prepared = mt.update_block_index(g, STARTER_MODEL, root)
     a = sorted(tuple(r) for r in mt.link_records(messy, g, STARTER_MODEL)[0].collect())
     b = sorted(tuple(r) for r in mt.link_records(messy, g, STARTER_MODEL, prepared=prepared)[0].collect())
     assert a == b
+    # Some rows go, some change their text or address id, one is new.
+    third = F.col("id") % 30
+    newer = (g.where(third != 0).withColumn("complete_address", F.when(third == 1, F.concat(F.lit("7 "), "complete_address")).otherwise(F.col("complete_address")))
+             .withColumn("address_id", F.when(third == 2, F.lit(None)).otherwise(F.col("address_id"))))
+    newer = newer.unionByName(g.limit(1).withColumn("id", F.lit(-5).cast("long")))
+    keyed, original = [], mt._key_points
+    monkeypatch.setattr(mt, "_key_points", lambda points, model: keyed.append(points.count()) or original(points, model))
+    assert order(mt.update_block_index(newer, STARTER_MODEL, root)) == order(mt.prepare_gazetteer(newer, STARTER_MODEL))
+    changed = newer.where("id % 30 = 1 or id = -5").count() + g.where("id % 30 = 2 and address_id is not null").count()
+    assert keyed[0] == changed < newer.count() / 5
     other = MatchModel(("num",), STARTER_MODEL.weights, STARTER_MODEL.intercept)
-    with pytest.raises(ValueError):
-        mt.read_prepared_gazetteer(spark, path, other)
+    assert order(mt.update_block_index(newer, other, root)) == order(mt.prepare_gazetteer(newer, other))
+    assert keyed[2] == newer.count()
 
 
 def test_address_of_very_many_words(spark):
