@@ -30,7 +30,6 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/_-]+={0,2}|={1,2})")
-UNPRINTABLE = re.compile(r"[\x00-\x08\x0E-\x1F\x7F�]")
 LINE_BREAK = re.compile(r"\r?\n")
 # Compressed layers are read in pieces of about so many characters, cut where no match can be open.
 PIECE = 1 << 20
@@ -71,11 +70,19 @@ def unfold(blocks: Iterator[bytes], packed: bytes = b"") -> Iterator[bytes]:
 
 
 def inflate(blocks: Iterator[bytes]) -> Iterator[bytes]:
-    unpacker = zlib.decompressobj(47)
+    """The content of a gzip or zlib stream, and of those joined to it; what follows them and is none is left out."""
+    unpacker, later = zlib.decompressobj(47), False
     for block in blocks:
-        while block and not unpacker.eof:
-            yield unpacker.decompress(block, PIECE)
-            block = unpacker.unconsumed_tail
+        while block:
+            if unpacker.eof:
+                unpacker, later = zlib.decompressobj(47), True
+            try:
+                yield unpacker.decompress(block, PIECE)
+            except zlib.error:
+                if later:
+                    return
+                raise
+            block = unpacker.unused_data.lstrip(b"\0") if unpacker.eof else unpacker.unconsumed_tail
     yield unpacker.flush()
 
 
@@ -87,8 +94,6 @@ def read_pieces(data: bytes) -> Iterator[tuple[str, bool]]:
     decoder, held = codecs.getincrementaldecoder("utf-8")(), ""
     for block in chain(unfold(iter([data])), [None]):
         new = decoder.decode(block or b"", final=block is None)
-        if UNPRINTABLE.search(new):
-            raise ValueError("not a text")
         held += new
         if len(held) > PIECE:
             # The last place to cut is mostly near the end; further back only the new part can have one.

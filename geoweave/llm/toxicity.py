@@ -30,6 +30,11 @@ BUCKETS = 1 << 16
 CHAIN = 128
 
 
+def lower(text: str) -> str:
+    """``text`` in lower case with every character in its place; İ alone would become two."""
+    return text.replace("İ", "i").lower()
+
+
 def telling_words(texts: list[tuple[str, int]], chance: float = 0.05) -> set[str]:
     """Words that stand in toxic texts so often that it can't be by chance.
 
@@ -42,7 +47,7 @@ def telling_words(texts: list[tuple[str, int]], chance: float = 0.05) -> set[str
         return set()
     after, clean, vocabulary = defaultdict(set), Counter(), set()
     for text, toxic in texts:
-        words = LETTERS.findall(text.lower())
+        words = LETTERS.findall(lower(text))
         vocabulary.update(words)
         if toxic:
             for before, word in zip(["", *words], words):
@@ -107,7 +112,7 @@ class ToxicField:
         told = telling_words(texts)
         mixed = sorted(texts, key=lambda t: (zlib.crc32(t[0].encode()), t))
         some = [x for label in (1, 0) for x in [t for t in mixed if t[1] == label][:most // 2]]
-        found = [LETTERS.findall(text.lower()) for text, _ in some]
+        found = [LETTERS.findall(lower(text)) for text, _ in some]
         sizes = np.array([len(x) for x in found if x], np.int64)
         if not len(sizes):
             return self
@@ -127,10 +132,15 @@ class ToxicField:
         return self
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
-        """Score of each text, and (start, end, probability) of its toxic words in characters."""
+        """Score of each text, and (start, end, probability) of its toxic words in characters.
+
+        A field that was fitted on nothing knows no toxic word.
+        """
         scores, spans = np.zeros(len(texts)), [[] for _ in texts]
+        if not self.weights.any():
+            return scores, spans
         for start, end in text_ranges(texts):
-            found = [LETTERS.findall(text.lower()) for text in texts[start:end]]
+            found = [LETTERS.findall(lower(text)) for text in texts[start:end]]
             sizes = np.array([len(x) for x in found], np.int64)
             if not sizes.sum():
                 continue
@@ -140,7 +150,7 @@ class ToxicField:
             scores[start + full] = np.maximum.reduceat(p, firsts[full])
             for i in np.flatnonzero(scores[start:end] >= 0.5):
                 own = p[firsts[i]:firsts[i] + sizes[i]]
-                spans[start + i] = [(*m.span(), float(q)) for m, q in zip(LETTERS.finditer(texts[start + i].lower()), own) if q >= 0.5]
+                spans[start + i] = [(*m.span(), float(q)) for m, q in zip(LETTERS.finditer(lower(texts[start + i])), own) if q >= 0.5]
         return scores, spans
 
 
@@ -153,7 +163,7 @@ def train(documents: DataFrame, labels: DataFrame, toxic: int = 1500, clean: int
 def judge(text: str | Column, field: ToxicField) -> Column:
     """struct<score double, spans array<struct<start, end, probability>>> of each whole text.
 
-    Offsets count characters of the lower-cased text, end exclusive.  Null,
+    Offsets count characters of the text, end exclusive.  Null,
     empty and wordless texts score 0 and have no spans.
     """
     limit_batches()
