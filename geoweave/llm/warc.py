@@ -31,9 +31,9 @@ LEAST_REVISIT = 1000
 
 # A payload in chunks; one that holds a version line is cut within it first.
 CHUNKS = f"""
-flatten(transform(
+if(body = '', array(''), flatten(transform(
   if(contains(body, 'WARC/1.1\\r\\n'), split(body, '(?<=WA)(?=RC/1[.]1\\r\\n)'), array(body)),
-  part -> transform(sequence(0, cast(greatest(length(part) - 1, 0) div {CHUNK} as int)), i -> substring(part, i * {CHUNK} + 1, {CHUNK}))))
+  part -> regexp_extract_all(part, '(?s).{{1,{CHUNK}}}', 0))))
 """
 
 
@@ -45,13 +45,13 @@ def with_payload(pages: DataFrame) -> DataFrame:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """(page_id, refers_to) of every page whose payload an equal page with a larger id stores.
+    """(page_id, digest, refers_to) of every page whose payload an equal page with a larger id stores, each once.
 
     Copies are counted before they are shuffled, and no payload is.
     """
     long = with_payload(pages).where(F.col("bytes") >= LEAST_REVISIT).select("page_id", "digest")
     copied = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return long.join(copied, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    return long.join(copied, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def header(name: str, value: Column) -> Column:
@@ -67,9 +67,11 @@ def page_uri(page_id: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> None:
     """Write a record per row of ``pages`` (page_id, url, html) into WARC files under ``path``.
 
-    ``date`` is the crawl time that the records state.
+    ``date`` is the crawl time that the records state.  Rows with the same
+    page_id are records of their own, told apart by the number of their chain.
     """
-    stored = with_payload(pages).join(small_side(store(revisits(pages), "revisits")), "page_id", "left")
+    stored = (with_payload(pages).join(small_side(store(revisits(pages), "revisits")), ["page_id", "digest"], "left")
+              .withColumn("record", F.monotonically_increasing_id()))
     revisit = F.col("refers_to").isNotNull()
     segments = (stored.withColumn("chunks", F.when(revisit, F.array(F.lit(""))).otherwise(F.expr(CHUNKS)))
                 .withColumn("n", F.size("chunks")).select("*", F.posexplode("chunks").alias("i", "chunk")).drop("body", "chunks"))
@@ -87,6 +89,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         header("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         header("WARC-Segment-Number", F.when(chain, F.col("i") + 1)),
         header("WARC-Segment-Origin-ID", F.when(~first, page_uri(F.col("page_id")))),
+        header("Chain-Number", F.when(chain, F.col("record"))),
         header("Content-Type", F.when(first, "application/http;msgtype=response")),
         header("Content-Length", F.octet_length(block)),
         F.lit("\r\n"), block)
@@ -94,7 +97,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
 
 def read_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """The chunk table of the archives: page_id, number, chained, type, refers_to, bytes, digest, chunk.
+    """The chunk table of the archives: page_id, number, chained, chain, type, refers_to, bytes, digest, chunk.
 
     ``number`` counts the chunks of a record from 1; type, refers_to and bytes
     stand on the first.
@@ -108,7 +111,7 @@ def read_chunks(spark: SparkSession, path: str) -> DataFrame:
     records = records.withColumn("head", head).withColumn("length", field("Content-Length"))
     parts = records.select(
         uri(field("WARC-Record-ID")).alias("page_id"), F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("number"),
-        field("WARC-Segment-Number").isNotNull().alias("chained"), field("WARC-Type").alias("type"), uri(field("WARC-Refers-To")).alias("refers_to"),
+        field("WARC-Segment-Number").isNotNull().alias("chained"), field("Chain-Number").try_cast("long").alias("chain"), field("WARC-Type").alias("type"), uri(field("WARC-Refers-To")).alias("refers_to"),
         F.substring(field("WARC-Payload-Digest"), 6, 40).alias("digest"), block.alias("block"))
     http = F.when(F.col("number") == 1, F.substring_index(F.substring(F.col("block"), F.lit(1), F.lit(200)).cast("string"), GAP, 1))
     return (parts.withColumn("http", http)
@@ -130,8 +133,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "page_id", F.when(revisit, F.col("bytes")).otherwise(F.octet_length("chunk")).cast("long").alias("payload_bytes"),
         F.when(revisit, F.col("digest")).otherwise(F.sha1("chunk")).alias("payload_digest"), F.col("type").alias("record_type"), "refers_to",
         (revisit | (F.sha1("chunk") == F.col("digest"))).alias("intact"))
-    chains = chunks.where("chained").select("page_id", "number", "digest", "chunk").repartition("page_id").sortWithinPartitions("page_id", "number")
-    return single.unionByName(chains.mapInPandas(digest_chains, single.schema))
+    chains = chunks.where("chained").select("page_id", "chain", "number", "digest", "chunk").repartition("page_id", "chain").sortWithinPartitions("page_id", "chain", "number")
+    return single.unionByName(chains.drop("chain").mapInPandas(digest_chains, single.schema))
 
 
 def digest_chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

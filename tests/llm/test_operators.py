@@ -6,8 +6,10 @@ All texts, secrets and urls here are made up for the tests.
 import base64
 import gzip
 import hashlib
+import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -160,6 +162,14 @@ def test_secrets_in_wrapped_and_large_layers(monkeypatch):
         assert secret_scan.find_secrets("x " + large)[1:] == ([("assign", 2, 2 + len(large))], 0)
 
 
+def test_secrets_in_joined_archives_and_beside_control_characters():
+    """The secrets are made up."""
+    first, second = gzip.compress(b"nothing to see in here"), gzip.compress(b"x token=hunter22made-up")
+    for data in (first + second, first + bytes(8) + second, first + second + b"not an archive", b"\x01\x02 token=hunter22made-up \x00"):
+        text = base64.b64encode(data).decode()
+        assert secret_scan.find_secrets("x " + text) == ([], [("assign", 2, 2 + len(text))], 0)
+
+
 def test_unbroken_run_too_long_to_decode_is_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "LONGEST_RUN", 2 << 20)
     large = base64.b64encode(gzip.compress(b"Zz" * (5 << 19) + b" token=abcdefgh")).decode()
@@ -180,6 +190,25 @@ def test_archives_round_trip(spark, scratch_dir):
     assert {i: r.refers_to for i, r in got.items() if r.record_type == "revisit"} == {3: 4, 7: 8}
 
 
+def test_pages_that_share_an_id_keep_their_own_payloads(spark, scratch_dir):
+    bodies = ["a" * 200_000, "b" * 200_000, "b" * 200_000, "c" * 1000, "c" * 1000, "d"]
+    rows = [(1, None, b) for b in bodies] + [(2, None, "c" * 1000)]
+    path = os.path.join(scratch_dir, "shared-ids")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), path)
+    got = sorted((r.page_id, r.payload_digest, r.record_type, r.intact) for r in warc.read_records(spark, path).collect())
+    assert got == sorted((i, hashlib.sha1(b.encode()).hexdigest(), "revisit" if i == 1 and b[0] == "c" else "response", True) for i, _, b in rows)
+
+
+def test_large_page_is_written_in_linear_time(spark, scratch_dir):
+    path, body = os.path.join(scratch_dir, "large-page"), "é<p>text " * (4 << 20)
+    pages = spark.range(1).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.lit("é<p>text "), F.lit(4 << 20)).alias("html"))
+    start = time.monotonic()
+    warc.write_archives(pages, path)
+    assert time.monotonic() - start < 60
+    row = warc.read_records(spark, path).first()
+    assert (row.payload_digest, row.intact) == (hashlib.sha1(body.encode()).hexdigest(), True)
+
+
 def test_top_k_equals_brute_force(spark):
     x = np.random.default_rng(3).integers(-9, 9, (300, 8)).astype(float)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [None] * 8), (902, [float("nan")] * 8)]
@@ -218,10 +247,38 @@ def test_classifiers_on_held_out_documents(spark, sf_small, odd):
     assert [r.l[0] for r in odd.orderBy("doc_id").where("doc_id in (0, 1, 4)").select(language.identify("text", tagger).alias("l")).collect()] == ["und"] * 3
     field = toxicity.train(docs, labels)
     held = docs.where(language.held_out()).join(labels, "doc_id").withColumn("t", toxicity.judge("text", field)["score"] >= 0.5)
-    assert held.agg(F.avg((F.col("t").cast("int") == F.col("toxic")).cast("int"))).first()[0] > 0.85
+    hits, called, toxic = held.agg(F.count_if(F.col("t") & (F.col("toxic") == 1)), F.count_if("t"), F.count_if(F.col("toxic") == 1)).first()
+    assert hits >= 0.6 * toxic > 0 and hits >= 0.8 * called
     assert odd.select(toxicity.judge("text", field)["score"].alias("s")).where("s >= 0.5").count() == 0
 
 
+def test_tag_probabilities_equal_those_over_all_tag_sequences():
+    draw = np.random.default_rng(7)
+    field = toxicity.ToxicField()
+    field.transitions = draw.normal(size=(2, 2))
+    sizes, own = np.array([1, 0, 5, 8]), draw.normal(size=14) * 2
+    toxic, moves = np.zeros(14), np.zeros((2, 2))
+    for start, size in ((0, 1), (1, 5), (6, 8)):
+        paths = list(itertools.product((0, 1), repeat=size))
+        steps = [np.array([[sum((a, b) == move for move in zip(p, p[1:])) for b in (0, 1)] for a in (0, 1)]) for p in paths]
+        odds = np.array([np.exp(own[start:start + size] @ p + (field.transitions * n).sum()) for p, n in zip(paths, steps)])
+        odds /= odds.sum()
+        toxic[start:start + size] = odds @ np.array(paths)
+        moves += sum(o * n for o, n in zip(odds, steps))
+    found, expected = field.marginals(own, sizes)
+    assert np.allclose(found, toxic) and np.allclose(expected, moves)
+
+
+def test_toxic_spans_stand_in_the_text_as_it_is():
+    """All words are made up."""
+    draw = random.Random(9)
+    filler = lambda: " ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(8))
+    texts = [(f"{filler()} grubblo {filler()}" if toxic else filler(), toxic) for toxic in (0, 1) for _ in range(200)]
+    scores, spans = toxicity.ToxicField().fit(texts).read(["İİİİ abcd GRUBBLO abcd"])
+    assert scores[0] >= 0.5 and [x[:2] for x in spans[0]] == [(10, 17)]
+    assert toxicity.ToxicField().fit([]).read(["some words", ""])[0].tolist() == [0, 0]
+
+
 def test_toxic_words_of_every_script_are_learnt():
     """More toxic texts than the field is fitted on, those in Cyrillic and Han script last by alphabet; all words are made up."""
     draw = random.Random(4)
