@@ -27,6 +27,7 @@ from geoweave.functions.text import normalize_address
 from geoweave.operators.blocking import RULE_POOL, rule_key
 from geoweave.operators.labels import merge_labels
 from geoweave.operators.model import STARTER_MODEL, MatchModel
+from geoweave.operators.pair_sample import sample_candidate_pairs
 from geoweave.operators.scoring import FEATURES, feature_struct
 from geoweave.operators.versions import latest_version, read_latest, write_version
 from geoweave.session import spread
@@ -192,21 +193,13 @@ def model_for_tables(spark: SparkSession, tables_dir: str, labels: DataFrame, me
 
 def sample_pairs(messy: DataFrame, gazetteer: DataFrame, model: MatchModel,
                  n: int = 30000, seed: int = 0) -> DataFrame:
-    """A uniform sample of ``n`` blocked (messy text, gazetteer row) pairs.
-
-    Every blocked pair gets a seeded hash priority and the ``n`` lowest are
-    kept: an exact uniform sample, repeatable for a seed, taken as a
-    per-partition top-n rather than a global sort.
-    """
+    """A uniform sample of ``n`` blocked (messy text, gazetteer row) pairs, repeatable for a seed."""
     texts = (spread(messy.where(F.col("address_id").isNull()).select("complete_address"))
              .select(normalize_address("complete_address").alias("query")))
-    g = prepare_gazetteer(gazetteer, model)
-    pairs = query_candidates(prepare_queries(texts, model), g)
-    prio = F.xxhash64(F.lit(seed).cast("long"), F.col("query"), F.col("gazetteer_id"))
-    addr = gazetteer.select(F.col("id").alias("gazetteer_id"), F.col("complete_address").alias("canonical_address"))
-    return (pairs.select(F.col("query").alias("messy_address"), "gazetteer_id", prio.alias("_p"))
-            .orderBy("_p", "messy_address", "gazetteer_id").limit(n)
-            .join(addr, "gazetteer_id")
+    drawn = sample_candidate_pairs(prepare_queries(texts, model).select(F.col("query").alias("id"), "keys"),
+                                   prepare_gazetteer(gazetteer, model).select(F.col("gazetteer_id").alias("id"), "keys"), n, seed)
+    addresses = gazetteer.select(F.col("id").alias("gazetteer_id"), F.col("complete_address").alias("canonical_address"))
+    return (drawn.select(F.col("left").alias("messy_address"), F.col("right").alias("gazetteer_id")).join(addresses, "gazetteer_id")
             .select("messy_address", "gazetteer_id", "canonical_address"))
 
 
