@@ -84,9 +84,9 @@ def parse_records(exports: DataFrame, columns=LICENSE_COLUMNS) -> DataFrame:
 
 def header_slugs(exports: DataFrame) -> DataFrame:
     headers = exports.where(F.col("record_no") == 0).select("export_id", csv_fields(F.col("record")).alias("h"))
-    return (headers.select("export_id", F.posexplode("h").alias("position", "header"))
+    return (headers.select("export_id", F.posexplode("h").alias("position", "header")).fillna("", ["header"])
             .select("export_id", F.col("position").cast("int").alias("position"), "header",
-                    slugify(F.coalesce("header", F.lit(""))).alias("slug")))
+                    slugify("header").alias("slug")))
 
 
 def compose_license_address(parsed: DataFrame) -> DataFrame:
@@ -265,7 +265,7 @@ FROM s WHERE field_count <> expected_count"""
 
 HEADER_SLUGS_SQL = f"""
 WITH h AS (SELECT export_id, {sql_fields('record')} AS hf FROM license_exports WHERE record_no = 0)
-SELECT export_id, CAST(p - 1 AS INTEGER) AS position, hf[p] AS header,
+SELECT export_id, CAST(p - 1 AS INTEGER) AS position, coalesce(hf[p], '') AS header,
        {sql_slugify("coalesce(hf[p], '')")} AS slug
 FROM h, range(1, len(hf) + 1) t(p)
 """

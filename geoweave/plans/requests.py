@@ -42,9 +42,8 @@ def approx_distinct_by_client(requests: DataFrame, rsd: float = 0.01) -> DataFra
     """
     return (requests
             .select("client", normalize_address("address").alias("a"))
-            .where(F.col("a") != "")
             .groupBy("client")
-            .agg(F.approx_count_distinct("a", rsd).cast("double").alias("approx_distinct")))
+            .agg(F.approx_count_distinct(F.nullif("a", F.lit("")), rsd).cast("double").alias("approx_distinct")))
 
 
 COLLAPSED_REQUESTS_SQL = """

@@ -119,7 +119,8 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
                          ppc: float = PPC) -> tuple[list[str], DataFrame]:
     """Choose blocking rules; returns (chosen rules in order, per-rule statistics).
 
-    The starter rules are chosen if no rule covers a labelled match.
+    If no affordable rule covers a labelled match, those of the starter rules are
+    chosen that are affordable; ValueError if none is.
     Only per-rule numbers (one row per pool rule) come back to the driver.
     """
     rules = list(RULE_POOL)
@@ -153,7 +154,9 @@ def learn_blocking_rules(labels: DataFrame, messy: DataFrame, gazetteer: DataFra
         gains[best] = int(row[best])
     cov.unpersist()
     if not chosen:
-        chosen = list(STARTER_MODEL.rules)
+        chosen = [r for r in STARTER_MODEL.rules if r in eligible]
+    if not chosen:
+        raise ValueError(f"every blocking rule would pair more than {ppc} of all records")
     stats = spark.createDataFrame(
         [(r, chosen.index(r) + 1 if r in chosen else None, gains.get(r),
           int(totals[f"m_{r}"] or 0), n_match, int(totals[f"d_{r}"] or 0), n_distinct,
@@ -212,18 +215,15 @@ def pairs_to_label(messy: DataFrame, gazetteer: DataFrame, labels: DataFrame, mo
     """
     texts = (spread(messy.where(F.col("address_id").isNull()).select("complete_address"))
              .select(normalize_address("complete_address").alias("query")))
-    g = prepare_gazetteer(gazetteer, model)
-    scored = score_pairs(query_candidates(prepare_queries(texts, model), g), model)
-    addr = gazetteer.select(F.col("id").alias("gazetteer_id"), "complete_address")
-    known = labels.select(normalize_address("messy_address").alias("messy_address"),
-                          normalize_address("canonical_address").alias("canonical_address")).distinct()
-    return (scored.select(F.col("query").alias("messy_address"), "gazetteer_id", "confidence")
-            .join(addr, "gazetteer_id")
-            .withColumn("canonical_address", normalize_address("complete_address"))
-            .join(known, ["messy_address", "canonical_address"], "left_anti")
-            .withColumn("uncertainty", F.abs(F.col("confidence") - F.lit(0.5)))
-            .orderBy("uncertainty", "messy_address", "gazetteer_id").limit(k)
-            .select("messy_address", "gazetteer_id", "canonical_address", "confidence"))
+    scored = score_pairs(query_candidates(prepare_queries(texts, model), prepare_gazetteer(gazetteer, model)), model)
+    points = gazetteer.select(F.col("id").alias("gazetteer_id"), normalize_address("complete_address").alias("canonical_address"))
+    known = (labels.select(normalize_address("messy_address").alias("query"), normalize_address("canonical_address").alias("canonical_address")).distinct()
+             .join(points, "canonical_address").select("query", "gazetteer_id"))
+    # Only the pairs chosen are joined to their addresses.
+    chosen = (scored.select("query", "gazetteer_id", "confidence").join(known, ["query", "gazetteer_id"], "left_anti")
+              .orderBy(F.abs(F.col("confidence") - F.lit(0.5)), "query", "gazetteer_id").limit(k))
+    return (chosen.join(points, "gazetteer_id")
+            .select(F.col("query").alias("messy_address"), "gazetteer_id", "canonical_address", "confidence"))
 
 
 def evaluate(labels: DataFrame, model: MatchModel, threshold: float = 0.8) -> dict[str, float]:

@@ -40,3 +40,15 @@ def test_sampled_addresses_are_candidates(spark, sf_tiny):
     sample = [tuple(r)[:2] for r in tr.sample_pairs(messy, gazetteer, STARTER_MODEL, n=50, seed=1).collect()]
     assert len(set(sample)) == len(sample) == min(50, len(pairs)) and set(sample) <= pairs
     assert {tuple(r)[:2] for r in tr.sample_pairs(messy, gazetteer, STARTER_MODEL, n=len(pairs) + 5).collect()} == pairs
+
+
+def test_least_certain_unlabelled_pairs_are_chosen(spark, sf_tiny):
+    messy, gazetteer, labels = jobs._messy(spark, sf_tiny), jobs._gazetteer(spark, sf_tiny), jobs._labels(spark, sf_tiny)
+    text = mt.normalize_address("complete_address")
+    pairs = mt.query_candidates(mt.prepare_queries(messy.where("address_id is null").select(text.alias("query")), STARTER_MODEL), mt.prepare_gazetteer(gazetteer, STARTER_MODEL))
+    names = dict(map(tuple, gazetteer.select("id", text).collect()))
+    known = {tuple(r) for r in labels.select(mt.normalize_address("messy_address"), mt.normalize_address("canonical_address")).collect()}
+    scored = [(abs(r.confidence - 0.5), r.query, r.gazetteer_id) for r in mt.score_pairs(pairs, STARTER_MODEL).collect()]
+    want = sorted(x for x in scored if (x[1], names[x[2]]) not in known)[:30]
+    got = tr.pairs_to_label(messy, gazetteer, labels, STARTER_MODEL, k=30).collect()
+    assert {(r.messy_address, r.gazetteer_id, r.canonical_address) for r in got} == {(q, g, names[g]) for _, q, g in want}
