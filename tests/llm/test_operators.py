@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import time
 
 import numpy as np
@@ -218,6 +219,23 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_needs_few_tasks_however_many_blocks_there_are(spark, monkeypatch):
+    """Several groups of queries and many blocks of vectors; small blocks stand for large tables."""
+    monkeypatch.setattr(top_k, "BLOCK", 20)
+    monkeypatch.setattr(top_k, "HELD_QUERIES", 150)
+    monkeypatch.setattr(top_k, "SHARES", 1)
+    x = np.random.default_rng(5).integers(-30, 30, (4000, 6)).astype(float) / 4
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = top_k.search(df.where("id % 10 = 0"), df, 5)
+    got = {(r.query_id, r["rank"]): (r.id, r.score) for r in found.collect()}
+    for q in range(0, 4000, 10):
+        scores = x @ x[q]
+        scores[q] = -np.inf
+        assert [got[q, k + 1] for k in range(5)] == [(i, scores[i]) for i in np.lexsort((np.arange(4000), -scores))[:5]]
+    dealt = re.findall(r"Repartition\w* (?:\[.*\], )?(\d+)", found._jdf.queryExecution().analyzed().toString())
+    assert [int(n) for n in dealt] == [3 * spark.sparkContext.defaultParallelism]
+
+
 def test_url_verdicts(spark):
     rules = [("net/", "block"), ("good.net/en/", "allow")]
     urls = [None, "no host", "http://A.b.net", "http://A.b.net/x?y", "https://x.good.net/en/1#t", "http://friend.org/", "http://plain.org/"]
