@@ -74,6 +74,41 @@ def test_candidates_equal_brute_force_shared_keys(spark):
     assert len(got) == len(mt.query_candidates(q, g).collect())
 
 
+def test_pairs_of_distinct_addresses_stand_for_all_pairs(spark):
+    """Made-up rows: both tables hold the same address many times, in several spellings that normalise alike."""
+    copies = [(100 + i, 600 + i, " 100  N Elm st Lakeport, IL 60401 ") for i in range(40)]
+    gazetteer = spark.createDataFrame(GAZETTEER + copies, "id long, address_id long, complete_address string")
+    messy = spark.createDataFrame(list(enumerate([*QUERIES, None, *["100 N ELM ST"] * 50])), "record_id long, complete_address string")
+    pairs, others = mt.distinct_address_pairs(messy, gazetteer, STARTER_MODEL)
+    pairs, others = [(r.record_id, r.gazetteer_id) for r in pairs.collect()], others.collect()
+    records, points = ({r[side]: r.copy_of for r in others if r[side] is not None} for side in ("record_id", "gazetteer_id"))
+    texts = messy.select("record_id", normalize_address("complete_address").alias("query"))
+    want = {(r.record_id, r.gazetteer_id) for r in texts.join(mt.query_candidates(
+        mt.prepare_queries(texts, STARTER_MODEL), mt.prepare_gazetteer(gazetteer, STARTER_MODEL)), "query").collect()}
+    got = {(r, p) for r in range(messy.count()) for p in [g[0] for g in GAZETTEER + copies] if (records.get(r, r), points.get(p, p)) in set(pairs)}
+    assert got == want and len(want) > 2000
+    assert len(pairs) == len(set(pairs)) < 20
+
+
+def test_pairs_to_label_leave_out_labelled_ones(spark):
+    messy = spark.createDataFrame([(i, q, None) for i, q in enumerate(QUERIES)], "record_id long, complete_address string, address_id long")
+    labels = spark.createDataFrame([("100 N Elm St", GAZETTEER[0][2]), ("100 n elm st", GAZETTEER[0][2])], "messy_address string, canonical_address string")
+    chosen = lambda known: {(r.messy_address, r.gazetteer_id) for r in tr.pairs_to_label(messy, _gazetteer(spark), known, STARTER_MODEL).collect()}
+    assert chosen(labels.limit(0)) - chosen(labels) == {("100 n elm st", 1)}
+    assert len(chosen(labels)) > 3
+
+
+def test_fine_blocking_rules_are_chosen_before_coarse_ones(spark):
+    """Made-up matches with a wrong direction or the next numbered street; house numbers repeat on many streets."""
+    rows = [f"{n} {d} {s} st" for n in range(100, 110) for d in "ns" for s in ["elm", "oak", "7th", "8th", "9th", *(f"{a}{b}m" for a in "bdfgk" for b in "aeiou")]]
+    gazetteer = spark.createDataFrame([(a,) for a in rows], "complete_address string")
+    labels = spark.createDataFrame([(a, b, "match", 1, 1, i) for i, (a, b) in enumerate([("100 n elm st", "100 s elm st"), ("101 n 7th st", "101 n 8th st"), ("102 s 8th st", "102 s 9th st")])],
+                                   "messy_address string, canonical_address string, label string, round int, labelled_at int, label_id int")
+    rules, stats = tr.learn_blocking_rules(labels, gazetteer, gazetteer)
+    assert stats.where("chosen_order is not null").agg(F.max("pairs_per_record")).first()[0] <= 3
+    assert "num" not in rules and sum(r.new_matches_covered or 0 for r in stats.collect()) == 3
+
+
 def test_matching_plan_has_no_cartesian_product_or_python(spark):
     model = STARTER_MODEL
     q = mt.prepare_queries(spark.createDataFrame([(x,) for x in QUERIES], "query string"), model)
