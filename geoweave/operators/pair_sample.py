@@ -45,7 +45,7 @@ def sample_candidate_pairs(left: DataFrame, right: DataFrame, n: int, seed: int
     spark, stored = left.sparkSession, []
     for side in (left, right):
         path = scratch_path(spark, "sampled-side")
-        side.select("id", "keys").write.parquet(path)
+        side.select("id", F.transform("keys", lambda key: F.xxhash64(key)).alias("keys")).write.parquet(path)
         stored.append(spark.read.parquet(path))
     left, right = stored
     blocks = block_sizes(left, "l").join(block_sizes(right, "r"), "key").withColumn("pairs", F.col("l_n") * F.col("r_n"))
