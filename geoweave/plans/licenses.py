@@ -221,6 +221,8 @@ def load_exports(exports: DataFrame, target: str, key: str | None = None, link=N
     for row in of_export.select("types").distinct().collect():
         alike = table.join(of_export.where(F.col("types") == F.array(*map(F.lit, row["types"]))).select("export_id"), "export_id", "left_semi")
         (alike.select("export_id", "id", "record_no", *map(typed_column, LICENSE_COLUMNS, row["types"]), "complete_address", "address_id", "match_confidence")
+         # Rows of an export lie together, so a task writes files for a few exports instead of one for each.
+         .repartitionByRange("export_id", "record_no")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_id").parquet(target))
     return spark.read.schema(LOADED_COLUMNS).parquet(target)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +138,13 @@ def test_linked_exports_lose_no_record(spark, sf_tiny, scratch_dir):
     assert {r.record for r in file.collect()} == {f"{e}-{n}" for e, n in made}
     counts = spark.read.parquet(f"{target}/_link_counts").agg(F.sum("linked"), F.sum("unlinked")).first()
     assert tuple(counts) == (len(made), len(rows) - len(made))
+
+
+def test_many_exports_are_written_to_few_files(spark, scratch_dir):
+    """Each table lies in a file or two, however many tasks and exports there are; all records are made up."""
+    target = f"{scratch_dir}/many-licenses"
+    rows = [r for e in range(30) for r in license_records(e, [{"license_id": i, "city": "Lakeport"} for i in range(60)])]
+    loaded = lic.load_exports(spark.createDataFrame(rows, "export_id long, record_no long, record string"), target)
+    assert loaded.count() == 30 * 60
+    files = [f for folder, _, names in os.walk(target) if "export_id=" in folder for f in names if f.endswith(".parquet")]
+    assert 30 <= len(files) <= 30 + int(spark.conf.get("spark.sql.shuffle.partitions"))
