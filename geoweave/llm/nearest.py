@@ -2,17 +2,18 @@
 
 A bounded sample is halved again and again along the direction that parts it
 best; the means of the equal parts are the centroids of the lists.  Every vector
-goes to the list of its nearest centroid, and one near a boundary to the lists
-beyond it too.  The centroids form a graph that every task holds in memory.  A
-search walks it from a few entries to the nearest centroid, looks around among
+goes to the list of its nearest centroid, and one near a boundary is found through
+the lists beyond it too.  The centroids form a graph that every task holds in memory.
+A search walks it from a few entries to the nearest centroid, looks around among
 those hardly farther away, and reads only their lists.  Where data have
 clusters, these are few; where they have none, they are many, since less would
 lose neighbours.
 
 Vectors with the largest inner product are the nearest ones once each has one
 more component that brings all to the same length.  Equal vectors count as one
-throughout, so copies cost nothing.  A long list is cut into blocks for tasks of
-their own.
+throughout, so copies cost nothing.  Each task has a share of every list and a
+large group of queries.  So a vector is sent to one task for each such group, and a
+query to as many as there are shares, whether data have clusters or not.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoweave.llm.tables import store
+from geoweave.llm.top_k import HELD_QUERIES, BestFound, deal
 from geoweave.llm.words import limit_batches
 
 # Vectors that centroids are fitted on, at most about; and of these to each centroid.
 SAMPLE, PER_LIST = 32_768, 64
-# Lists that are neighbours by the way they were parted share tasks.
-LISTS_PER_SHARD = 16
-# A vector also goes to lists whose centroid is farther by no more than this, and to so many lists at most.
+# Lists that are neighbours by the way they were parted are read together.
+LISTS_READ = 16
+# A vector is also found through lists whose centroid is farther by no more than this, and through so many lists at most.
 BOUNDARY, COPIES = 1.02, 3
 # A search reads lists whose centroid is farther than the nearest by no more than this, and so many lists at least.
 REACH, LEAST_LISTS = 1.18, 8
@@ -39,10 +41,10 @@ REACH, LEAST_LISTS = 1.18, 8
 WALK = 1.08
 # Links of each centroid to its nearest ones and to any others; entries of a search.
 NEAR_LINKS, FAR_LINKS, ENTRIES = 12, 4, 8
-# Rows of one block of vectors and of one block of queries.
-BLOCK, QUERY_BLOCK = 4096, 128
-# Rows that a task adds to the best of its queries before it sorts them out.
-HELD = 200_000
+# Vectors that a task puts into lists at a time, and queries that read a list at a time.
+BLOCK, QUERY_BLOCK = 32_768, 1024
+# Fewer vectors than this are no share of their own.
+LEAST_SHARE = 4096
 # Points that walk the graph at a time; each may meet most centroids.
 WALKERS = 64
 # Python gets so much at a time; a row may be a whole block.
@@ -125,37 +127,56 @@ def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
 
 def fit(vectors: DataFrame) -> ListGraph:
     """Lists for ``vectors`` (rep, vector), fitted on about SAMPLE of them chosen by a hash."""
-    longest, width, count = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)), F.max(F.size("vector")), F.count("*")).first()
+    longest, width, count = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))), F.max(F.size("vector")), F.count("*")).first()
     share = min(1.0, SAMPLE / max(count, 1))
     sample = vectors.where(F.pmod(F.xxhash64("rep"), F.lit(1 << 20)) < int(share * (1 << 20))).orderBy("rep").select("vector").toPandas()["vector"]
     return ListGraph(rows_of(sample, width or 1), float(longest or 0) ** 0.5)
 
 
-def place(rows: DataFrame, graph: ListGraph, asking: bool) -> DataFrame:
-    """The rows of (rep, vector) once for each shard that holds lists of theirs, with these lists.
-
-    Vectors to find go to their own lists; with ``asking``, the lists are those to search.
-    """
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class ListSearch(BestFound):
+    """Queries that read the lists they ask for."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, asked: np.ndarray, k: int, graph: ListGraph):
+        """``asked`` has the lists of each query as packed bits."""
+        super().__init__(ids, queries, k)
+        self.asked, self.graph = asked, graph
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Put a block of vectors into lists and let every query read those that it asks for."""
+        apart = self.graph.search(self.graph.lengthen(vectors), max(BOUNDARY, WALK))
+        places = np.argsort(apart, axis=1, kind="stable")[:, :COPIES]
+        distances = np.take_along_axis(apart, places, axis=1)
+        near, part = distances <= distances[:, :1] * BOUNDARY, places[:, 0] // LISTS_READ
+        for lists in np.unique(part):
+            members = np.flatnonzero(part == lists)
+            through = np.zeros(apart.shape[1], bool)
+            through[places[members][near[members]]] = True
+            readers = np.flatnonzero((self.asked & np.packbits(through)).any(axis=1))
+            for start in range(0, len(readers), QUERY_BLOCK):
+                self._read(readers[start:start + QUERY_BLOCK], ids[members], vectors[members])
+
+    def _read(self, readers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        queries, least = self.queries[readers], self.scores[readers, -1]
+        scores = queries @ vectors.T
+        new = np.flatnonzero(np.isinf(least))
+        if len(new) and len(ids) > self.k:
+            least[new] = np.partition(scores[new], len(ids) - self.k, axis=1)[:, len(ids) - self.k]
+        # A product of matrices rounds by the place of a row in them; what counts is summed anew, always in the same order.
+        slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+        rows, at = np.nonzero(scores >= (least - slack)[:, None])
+        self.keep(readers[rows], ids[at], np.einsum("ij,ij->i", queries[rows], vectors[at]))
+
+
+def with_lists(queries: DataFrame, graph: ListGraph) -> DataFrame:
+    """Queries (id, vector) with the lists to search for each, as packed bits in ``asked``."""
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = rows_of(batch["vector"], graph.width)
-            reach = REACH if asking else BOUNDARY
-            apart = graph.search(graph.stretch(points) if asking else graph.lengthen(points), max(reach, WALK))
+            apart = graph.search(graph.stretch(rows_of(batch["vector"], graph.width)), max(REACH, WALK))
             order = apart.argsort(axis=1, kind="stable").argsort(axis=1, kind="stable")
-            near = apart <= apart.min(axis=1, keepdims=True) * reach
-            chosen = near | (order < LEAST_LISTS) if asking else near & (order < COPIES)
-            at, lists = np.nonzero(chosen)
-            to = pd.DataFrame({"at": at, "shard": lists // LISTS_PER_SHARD, "list": lists % LISTS_PER_SHARD})
-            to = to.groupby(["at", "shard"])["list"].apply(lambda x: sum(1 << int(i) for i in x)).reset_index()
-            yield pd.DataFrame({"shard": to["shard"], "rep": batch["rep"].to_numpy()[to["at"]], "lists": to["list"], "vector": batch["vector"].to_numpy()[to["at"]]})
-
-    return rows.select("rep", "vector").mapInPandas(placed, "shard int, rep long, lists int, vector array<double>")
+            asked = (apart <= apart.min(axis=1, keepdims=True) * REACH) | (order < LEAST_LISTS)
+            yield batch.assign(asked=[bits.tobytes() for bits in np.packbits(asked, axis=1)])
 
-
-def pack(placed: DataFrame) -> DataFrame:
-    """(shard, block, reps, lists, vectors): the rows of each shard, dealt to ``blocks`` blocks by a hash."""
-    return (placed.groupBy("shard", F.pmod(F.xxhash64("rep"), F.col("blocks")).alias("block"))
-            .agg(F.collect_list(F.struct("rep", "lists", "vector")).alias("r")).select("shard", "block", F.col("r.rep").alias("reps"), F.col("r.lists").alias("lists"), F.col("r.vector").alias("vectors")))
+    return queries.mapInPandas(chosen, f"id long, vector {queries.schema['vector'].dataType.simpleString()}, asked binary")
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -167,7 +188,10 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     null or non-finite component.  Equal scores rank by the smaller id; of
     fewer than ``k`` other vectors, all that were found are returned.
     """
-    usable = lambda df: df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(
+    kinds = {df.schema["vector"].dataType.simpleString() for df in (queries, vectors)}
+    # Single floats stay as they are, at half the room.
+    kind = "array<float>" if kinds == {"array<float>"} else "array<double>"
+    usable = lambda df: df.select("id", F.col("vector").cast(kind).alias("vector")).where(
         "id is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(vector, x -> x <> 0)")
     limit_batches()
     vectors.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
@@ -177,38 +201,34 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     asked = store(queries.groupBy("vector").agg(F.min("id").alias("rep")), "distinct-queries")
     graph = fit(known)
 
-    def best_of(held: list[pd.DataFrame]) -> pd.DataFrame:
-        # A vector may stand in several lists.
-        once = pd.concat(held).drop_duplicates(["asked", "rep"]).sort_values(["asked", "score", "rep"], ascending=[True, False, True])
-        return once.groupby("asked").head(k + 1)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, rows = [], 0
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Queries come first; then vectors are gathered to blocks that they search."""
+        ids, rows, asks, best = [], [], [], None
         for batch in batches:
-            for row in batch.itertuples():
-                scores = rows_of(row.asked_vectors, graph.width) @ rows_of(row.vectors, graph.width).T
-                scores[np.asarray(row.asked_lists)[:, None] & np.asarray(row.lists) == 0] = -np.inf
-                # Ids ascend, so a stable sort puts the smaller one first among equal scores.
-                order = np.argsort(row.reps, kind="stable")
-                best = order[np.argsort(-scores[:, order], axis=1, kind="stable")[:, :k + 1]]
-                score = np.take_along_axis(scores, best, axis=1)
-                at, _ = there = np.nonzero(score > -np.inf)
-                held.append(pd.DataFrame({"asked": np.asarray(row.asked_reps)[at], "rep": np.asarray(row.reps)[best[there]], "score": score[there]}))
-                rows += len(at)
-                if rows > HELD:
-                    held, rows = [best_of(held)], 0
-        if held:
-            yield best_of(held)
-
-    known_lists, asked_lists = place(known, graph, False), place(asked, graph, True)
-    sizes = known_lists.groupBy("shard").agg((F.count("*") / BLOCK + 1).cast("int").alias("blocks"))
-    # A query is in the block of the same number in every shard, and one task sees all shards for it.
-    searched = pack(asked_lists.withColumn("blocks", F.lit(asked.count() // QUERY_BLOCK + 1))).select("shard", F.col("block").alias("asked_block"), *(F.col(c).alias("asked_" + c) for c in ("reps", "lists", "vectors")))
-    pairs = pack(known_lists.join(sizes, "shard")).join(searched, "shard")
-    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = pairs.repartition(tasks, "asked_block").mapInPandas(compare, "asked long, rep long, score double")
+            for searched, part in batch.groupby("searched"):
+                if searched and best is None:
+                    if not ids:
+                        return
+                    asked = np.frombuffer(b"".join(asks), np.uint8).reshape(len(asks), -1)
+                    best, ids, rows, asks = ListSearch(np.concatenate(ids), np.concatenate(rows), asked, k + 1, graph), [], [], []
+                ids.append(part["id"].to_numpy())
+                rows.append(rows_of(part["vector"], graph.width))
+                if best is None:
+                    asks.extend(part["asked"])
+                elif sum(map(len, ids)) >= BLOCK:
+                    best.meet(np.concatenate(ids), np.concatenate(rows))
+                    ids, rows = [], []
+        if best is not None:
+            if ids:
+                best.meet(np.concatenate(ids), np.concatenate(rows))
+            yield best.rows()
+
+    groups = asked.count() // HELD_QUERIES + 1
+    shares = min(known.count() // LEAST_SHARE + 1, vectors.sparkSession.sparkContext.defaultParallelism)
+    cells = deal(with_lists(asked.select(F.col("rep").alias("id"), "vector"), graph), known.select(F.col("rep").alias("id"), "vector"), groups, shares)
+    found = cells.mapInPandas(search, "query_id long, id long, score double").toDF("asked", "rep", "score")
     best = lambda by: Window.partitionBy(by).orderBy(F.desc("score"), "rep")
-    found = (found.groupBy("asked", "rep").agg(F.max("score").alias("score")).withColumn("at", F.row_number().over(best("asked"))).where(F.col("at") <= k + 1))
+    found = found.withColumn("at", F.row_number().over(best("asked"))).where(F.col("at") <= k + 1)
     listed = found.join(known.select("rep", "ids"), "rep").groupBy("asked").agg(F.collect_list(F.struct("score", "ids")).alias("found"))
     answers = (asked.withColumnRenamed("rep", "asked").join(listed, "asked").select("vector", F.expr(f"""slice(array_sort(
         flatten(transform(found, f -> transform(f.ids, i -> struct(-f.score as less, i as id))))), 1, {k + 1})""").alias("found")))

@@ -48,11 +48,34 @@ class BestFound:
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = ids, queries, k
-        self.signs = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
-        self.largest, self.whole = np.abs(queries).max(initial=0), bool((queries == np.floor(queries)).all())
         # Places that nothing was found for have the lowest score.
         self.scores, self.found = np.full((len(ids), k), -np.inf), np.zeros((len(ids), k), np.int64)
 
+    def keep(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Let the queries in ``rows`` of the group keep these finds if they are among their best."""
+        met = np.unique(rows)
+        held, place = np.nonzero(self.scores[met] > -np.inf)
+        held = met[held]
+        rows, ids, scores = np.concatenate([held, rows]), np.concatenate([self.found[held, place], ids]), np.concatenate([self.scores[held, place], scores])
+        order = np.lexsort((ids, -scores, rows))
+        rows, ids, scores = rows[order], ids[order], scores[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = rank < self.k
+        self.scores[rows[best], rank[best]], self.found[rows[best], rank[best]] = scores[best], ids[best]
+
+    def rows(self) -> pd.DataFrame:
+        at, place = np.nonzero(self.scores > -np.inf)
+        return pd.DataFrame({"query_id": self.ids[at], "id": self.found[at, place], "score": self.scores[at, place]})
+
+
+class ListReader(BestFound):
+    """Queries that read sorted lists of the components of the vectors they meet."""
+
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
+        super().__init__(ids, queries, k)
+        self.signs = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        self.largest, self.whole = np.abs(queries).max(initial=0), bool((queries == np.floor(queries)).all())
+
     def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Let every query search a block of vectors; it doesn't find its own id."""
         n, lists = len(ids), np.sort(vectors, axis=0)
@@ -83,22 +106,21 @@ class BestFound:
             else:
                 scores = np.einsum("ij,ij->i", self.queries[start + rows], vectors[at])
             better = scores >= least[rows]
-            self._keep(start + rows[better], ids[at[better]], scores[better])
+            self.keep(start + rows[better], ids[at[better]], scores[better])
 
-    def _keep(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        met = np.unique(rows)
-        held, place = np.nonzero(self.scores[met] > -np.inf)
-        held = met[held]
-        rows, ids, scores = np.concatenate([held, rows]), np.concatenate([self.found[held, place], ids]), np.concatenate([self.scores[held, place], scores])
-        order = np.lexsort((ids, -scores, rows))
-        rows, ids, scores = rows[order], ids[order], scores[order]
-        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = rank < self.k
-        self.scores[rows[best], rank[best]], self.found[rows[best], rank[best]] = scores[best], ids[best]
 
-    def rows(self) -> pd.DataFrame:
-        at, place = np.nonzero(self.scores > -np.inf)
-        return pd.DataFrame({"query_id": self.ids[at], "id": self.found[at, place], "score": self.scores[at, place]})
+def deal(queries: DataFrame, vectors: DataFrame, groups: int, shares: int) -> DataFrame:
+    """Both tables dealt to one task for each group of queries and share of the vectors, queries first.
+
+    Tables have a unique id and may have columns of their own; ``searched`` marks the vectors.
+    """
+    def dealt(rows: DataFrame, own: int, others: int, cell: str, searched: bool) -> DataFrame:
+        return (rows.select("*", F.pmod(F.xxhash64("id"), F.lit(own)).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other"))
+                .select(F.expr(cell).cast("int").alias("cell"), F.lit(searched).alias("searched"), *rows.columns))
+
+    return (dealt(queries, groups, shares, f"own * {shares} + other", False)
+            .unionByName(dealt(vectors, shares, groups, f"other * {shares} + own", True), allowMissingColumns=True)
+            .repartitionById(groups * shares, "cell").sortWithinPartitions("cell", "searched"))
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -118,15 +140,6 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     width = max(width or 0, asked_width or 0, 1)
     groups, shares = asked // HELD_QUERIES + 1, min(count // BLOCK + 1, SHARES * vectors.sparkSession.sparkContext.defaultParallelism)
 
-    def dealt(rows: DataFrame, own: int, others: int, cell: str, searched: bool) -> DataFrame:
-        """The rows once for each task that needs them: a cell of one group of queries and one share of the vectors."""
-        return (rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(own)).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias("other"))
-                .select(F.expr(cell).cast("int").alias("cell"), F.lit(searched).alias("searched"), "id", "vector"))
-
-    cells = (dealt(queries, groups, shares, f"own * {shares} + other", False)
-             .unionByName(dealt(vectors, shares, groups, f"other * {shares} + own", True))
-             .repartitionById(groups * shares, "cell").sortWithinPartitions("cell", "searched"))
-
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Queries come first; then vectors are gathered to blocks that they search."""
         ids, rows, best = [], [], None
@@ -136,7 +149,7 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 if searched and best is None:
                     if not ids:
                         return
-                    best, ids, rows = BestFound(*gathered(), k), [], []
+                    best, ids, rows = ListReader(*gathered(), k), [], []
                 ids.append(part["id"].to_numpy())
                 rows.append(matrix(part["vector"], width))
                 if best is not None and sum(map(len, ids)) >= BLOCK:
@@ -147,6 +160,6 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 best.meet(*gathered())
             yield best.rows()
 
-    best = cells.mapInPandas(nearest, "query_id long, id long, score double")
+    best = deal(queries, vectors, groups, shares).mapInPandas(nearest, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -64,6 +64,20 @@ def test_most_neighbours_are_found_among_many(spark, clusters):
     assert hits >= 0.9 * 20 * 100
 
 
+def test_neighbours_are_sought_without_sending_vectors_around_many_times(spark, monkeypatch):
+    """A vector goes to one task for each group of queries, whatever lists it and the queries touch."""
+    monkeypatch.setattr(nearest, "LEAST_SHARE", 500)
+    monkeypatch.setattr(nearest, "HELD_QUERIES", 250)
+    dealt, deal = [], nearest.deal
+    monkeypatch.setattr(nearest, "deal", lambda *args: dealt.append(deal(*args)) or dealt[-1])
+    x = np.random.default_rng(8).normal(size=(4000, 16))
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "id long, vector array<double>")
+    found = nearest.nearest(df.where("id % 10 = 0"), df, 5).groupBy("query_id").count().collect()
+    assert len(found) == 400 and all(r["count"] == 5 for r in found)
+    shares = min(9, spark.sparkContext.defaultParallelism)
+    assert {r.searched: r["count"] for r in dealt[0].groupBy("searched").count().collect()} == {True: 2 * 4000, False: shares * 400}
+
+
 def test_no_vectors_have_no_neighbours(spark):
     none = spark.createDataFrame([], "id long, vector array<float>")
     assert nearest.nearest(none, none, 3).count() == 0
