@@ -185,6 +185,15 @@ def test_rules_are_learned_until_no_match_is_left(spark):
     assert tr.learn_blocking_rules(labels, messy, gazetteer, tried=rules)[0] == []
 
 
+def test_pairs_of_a_rule_are_counted_without_a_join(spark, monkeypatch):
+    """Two addresses on one side meet three on the other by number, and one of them by street too."""
+    messy = spark.createDataFrame([("100 n elm st",), ("100 n oak st",), ("100 n oak st",), (None,)], "complete_address string")
+    gazetteer = spark.createDataFrame([("100 n elm st",), ("100 n ash st",), ("100 s fir ave",), ("7 s fir ave",)], "complete_address string")
+    monkeypatch.setattr(type(messy), "join", None)
+    got = {r["rule"]: tuple(r)[1:] for r in tr.rule_pair_costs(messy, gazetteer).collect()}
+    assert got["num"] == (6, 3.0, 0.75) and got["num_st3"] == (1, 0.5, 0.125) and got["num_zip"] == (0, 0.0, 0.0)
+
+
 def test_key_array_skips_blank_components(spark):
     df = spark.createDataFrame([("lakeport, il 60402",)], "a string")
     keys = with_address_components(df, "a", "c").select(key_array(list(RULE_POOL), F.col("c")).alias("k")).first()["k"]
