@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from geoweave.functions.address import with_address_components
 from geoweave.functions.text import normalize_address
 from geoweave.operators.agreement import AgreementWeights, agreement_levels, count_patterns, learn_weights, level_shares
-from geoweave.operators.blocking import key_array
+from geoweave.operators.blocking import key_array, search_rules
 from geoweave.operators.candidates import candidate_pairs
 from geoweave.operators.links import apply_links
 from geoweave.operators.model import MatchModel
@@ -49,7 +49,7 @@ def compare_unlinked(records: DataFrame, gazetteer: DataFrame, rules: tuple[str,
     """(query, gazetteer_id, address_id, text, levels): candidates of every address that still lacks a link."""
     texts = records.where("address_id is null").select(normalize_address("complete_address").alias("query")).where("query <> ''").distinct()
     points = gazetteer.where("address_id is not null").select(F.col("id").alias("gazetteer_id"), "address_id", normalize_address("complete_address").alias("text"))
-    keyed = lambda df, text, parsed: with_address_components(df, text, parsed).withColumn("keys", key_array(rules, F.col(parsed)))
+    keyed = lambda df, text, parsed: with_address_components(df, text, parsed).withColumn("keys", key_array(search_rules(rules), F.col(parsed)))
     pairs = candidate_pairs(keyed(texts, "query", "q_comp"), keyed(points, "text", "g_comp"), "query", "gazetteer_id")
     return pairs.select("query", "gazetteer_id", "address_id", "text", agreement_levels(F.col("q_comp"), F.col("g_comp")).alias("levels"))
 

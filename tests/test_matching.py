@@ -177,6 +177,33 @@ def test_rules_are_learned_until_no_match_is_left(spark):
     assert tr.learn_blocking_rules(labels, messy, gazetteer, tried=rules)[0] == []
 
 
+def test_neighbouring_numbered_streets_need_no_coarse_rule(spark):
+    """Rules by number alone would pair the address with 300 others to find the next street."""
+    streets = [f"{a}{b}{c}" for a in "bcdfghjklm" for b in "aeiou" for c in "nprstvxz"]
+    rows = [f"100 n {s} st" for s in streets[:300]] + [f"{1000 + i} n {streets[i % 400]} st" for i in range(3400)]
+    gazetteer = spark.createDataFrame([(a,) for a in rows], "complete_address string")
+    messy = spark.createDataFrame([("100 n oak st",)], "complete_address string")
+    labels = spark.createDataFrame([("100 n 2nd st", "100 n 1st st", "match", 1, 1, 1), ("100 n 7th st", "100 n 6th st", "match", 1, 1, 2)],
+                                   "messy_address string, canonical_address string, label string, round int, labelled_at int, label_id int")
+    assert sorted(tr.learn_blocking_rules(labels, messy, gazetteer)[0]) == ["num_dir_half", "num_dir_half_up"]
+
+
+def test_rules_within_others_add_no_keys_to_the_search(spark):
+    rules = ("num_dir_sdx", "num_st1", "num_zip", "num_st3_type")
+    texts = spark.createDataFrame([(q.lower(),) for q in QUERIES if q], "query string")
+    found = {}
+    for chosen in (rules, ("num_st1", "num_zip")):
+        model = MatchModel(chosen)
+        queries, gazetteer = mt.prepare_queries(texts, model), mt.prepare_gazetteer(_gazetteer(spark), model)
+        assert queries.agg(F.max(F.size("keys"))).first()[0] <= 2
+        found[chosen] = sorted(map(tuple, mt.query_candidates(queries, gazetteer).select("query", "gazetteer_id").collect()))
+    every = lambda df, text, comp: with_address_components(df, text, comp).withColumn("keys", key_array(rules, F.col(comp)))
+    points = _gazetteer(spark).select(F.col("id").alias("gazetteer_id"), normalize_address("complete_address").alias("text"))
+    whole = mt.query_candidates(every(texts.distinct(), "query", "q_comp"), every(points, "text", "g_comp"))
+    assert found[rules] and len(set(map(str, found.values()))) == 1
+    assert found[rules] == sorted(map(tuple, whole.select("query", "gazetteer_id").collect()))
+
+
 def test_pairs_of_a_rule_are_counted_without_a_join(spark, monkeypatch):
     """Two addresses on one side meet three on the other by number, and one of them by street too."""
     messy = spark.createDataFrame([("100 n elm st",), ("100 n oak st",), ("100 n oak st",), (None,)], "complete_address string")
