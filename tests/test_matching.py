@@ -204,6 +204,15 @@ def test_rules_within_others_add_no_keys_to_the_search(spark):
     assert found[rules] == sorted(map(tuple, whole.select("query", "gazetteer_id").collect()))
 
 
+def test_rows_of_the_search_carry_only_smaller_keys(spark):
+    from geoweave.operators.candidates import candidate_pairs, key_rows
+    left = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["c"]), (3, [])], "l int, keys array<string>")
+    rows = key_rows(left, "keys", "smaller").where("l = 1").orderBy("_key").collect()
+    assert [r["smaller"] for r in rows] == [[r["_key"] for r in rows[:i]] for i in range(3)]
+    right = spark.createDataFrame([(7, ["b", "c", "d"]), (8, ["a", "b", "c"]), (9, ["d"])], "r int, keys array<string>")
+    assert sorted(map(tuple, candidate_pairs(left, right, "l", "r").collect())) == [(1, 7), (1, 8), (2, 7), (2, 8)]
+
+
 def test_pairs_of_a_rule_are_counted_without_a_join(spark, monkeypatch):
     """Two addresses on one side meet three on the other by number, and one of them by street too."""
     messy = spark.createDataFrame([("100 n elm st",), ("100 n oak st",), ("100 n oak st",), (None,)], "complete_address string")
