@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions.address import with_address_components
 from geoweave.functions.text import normalize_address
-from geoweave.operators.agreement import AgreementWeights, agreement_levels, count_patterns, learn_weights, level_shares
+from geoweave.operators.agreement import LEVELS, AgreementWeights, agreement_levels, count_patterns, learn_weights, level_shares
 from geoweave.operators.blocking import key_array, search_rules
 from geoweave.operators.candidates import candidate_pairs
 from geoweave.operators.links import apply_links
@@ -46,12 +46,35 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def compare_unlinked(records: DataFrame, gazetteer: DataFrame, rules: tuple[str, ...]) -> DataFrame:
-    """(query, gazetteer_id, address_id, text, levels): candidates of every address that still lacks a link."""
+    """(query, gazetteer_id, address_id, text, points, levels): candidates of every address that still lacks a link.
+
+    Gazetteer rows with the same text are one candidate, by the smallest id; ``points`` counts them.
+    """
     texts = records.where("address_id is null").select(normalize_address("complete_address").alias("query")).where("query <> ''").distinct()
-    points = gazetteer.where("address_id is not null").select(F.col("id").alias("gazetteer_id"), "address_id", normalize_address("complete_address").alias("text"))
+    places = (gazetteer.where("address_id is not null").select("id", "address_id", normalize_address("complete_address").alias("text"))
+              .groupBy("text").agg(F.min(F.struct("id", "address_id")).alias("point"), F.count("*").alias("points"))
+              .select(F.col("point.id").alias("gazetteer_id"), "point.address_id", "text", "points"))
     keyed = lambda df, text, parsed: with_address_components(df, text, parsed).withColumn("keys", key_array(search_rules(rules), F.col(parsed)))
-    pairs = candidate_pairs(keyed(texts, "query", "q_comp"), keyed(points, "text", "g_comp"), "query", "gazetteer_id")
-    return pairs.select("query", "gazetteer_id", "address_id", "text", agreement_levels(F.col("q_comp"), F.col("g_comp")).alias("levels"))
+    pairs = candidate_pairs(keyed(texts, "query", "q_comp"), keyed(places, "text", "g_comp"), "query", "gazetteer_id")
+    return pairs.select("query", "gazetteer_id", "address_id", "text", "points", agreement_levels(F.col("q_comp"), F.col("g_comp")).alias("levels"))
+
+
+def count_alike(candidates: DataFrame) -> DataFrame:
+    """(query, levels, places, pairs, gazetteer_id): how many candidates of an address agree with it alike, and the smallest id among them.
+
+    There are few ways to agree, so this stays small where addresses have many candidates.
+    """
+    return candidates.groupBy("query", "levels").agg(F.count("*").alias("places"), F.sum("points").alias("pairs"), F.min("gazetteer_id").alias("gazetteer_id"))
+
+
+def convincing_places(alike: DataFrame, points: DataFrame, weights: AgreementWeights, threshold: float) -> DataFrame:
+    """What ``pick_places`` returns, from counted candidates and the ``points`` (gazetteer_id, address_id)."""
+    odds = alike.select("query", "places", "gazetteer_id", weights.odds(F.col("levels")).alias("odds"))
+    best = odds.groupBy("query").agg(F.sum(F.col("odds") * F.col("places")).alias("all"), F.max(F.struct("odds", F.negate("gazetteer_id").alias("id"))).alias("best"))
+    found = best.select(F.col("query").alias("_query"), F.negate("best.id").alias("gazetteer_id"),
+                        F.round(F.col("best.odds") / (1 + F.col("all")), 6).alias("winner_confidence")).where(F.col("winner_confidence") > threshold)
+    addresses = points.groupBy("gazetteer_id").agg(F.min("address_id").alias("winner_address_id"))
+    return found.join(addresses, "gazetteer_id").select("_query", "gazetteer_id", "winner_address_id", "winner_confidence")
 
 
 def pick_places(pairs: DataFrame, weights: AgreementWeights, threshold: float) -> DataFrame:
@@ -61,12 +84,8 @@ def pick_places(pairs: DataFrame, weights: AgreementWeights, threshold: float) -
     confidence: two that look equally good leave at most half to each.
     Gazetteer rows with the same text count as one place.
     """
-    places = (pairs.withColumn("odds", weights.odds(F.col("levels"))).groupBy("query", "text")
-              .agg(F.max("odds").alias("odds"), F.min(F.struct("gazetteer_id", "address_id")).alias("point")))
-    best = places.groupBy("query").agg(F.sum("odds").alias("all"), F.max_by(F.struct("odds", "point"), F.struct("odds", F.negate("point.gazetteer_id"))).alias("best"))
-    confidence = F.round(F.col("best.odds") / (1 + F.col("all")), 6)
-    return best.select(F.col("query").alias("_query"), "best.point.gazetteer_id", F.col("best.point.address_id").alias("winner_address_id"),
-                       confidence.alias("winner_confidence")).where(F.col("winner_confidence") > threshold)
+    places = pairs.groupBy("query", "text").agg(F.first("levels").alias("levels"), F.min("gazetteer_id").alias("gazetteer_id"), F.count("*").alias("points"))
+    return convincing_places(count_alike(places), pairs.select("gazetteer_id", "address_id"), weights, threshold)
 
 
 def apply_winners(records: DataFrame, winners: DataFrame) -> DataFrame:
@@ -93,15 +112,17 @@ def relink_unmatched(labels: DataFrame, messy: DataFrame, gazetteer: DataFrame,
     current = _stored(named(link_records(current, gazetteer, model)[0], 1), "relinked")
     labelled = parsed_labels(labels).select("target", agreement_levels(F.col("q_comp"), F.col("g_comp")).alias("l"))
     same, distinct = (count_patterns(labelled.where(F.col("target") == kind).select("l.*")) for kind in (1, 0))
+    points = gazetteer.where("address_id is not null").select(F.col("id").alias("gazetteer_id"), "address_id")
     rounds = []
     for number, rules in enumerate(ROUND_RULES, 2):
         rows, unlinked = current.agg(F.count("*"), F.count_if(F.col("address_id").isNull())).first()
         if unlinked <= target_unlinked * rows:
             break
-        pairs = _stored(compare_unlinked(current, gazetteer, rules), "unlinked-pairs")
-        weights = learn_weights(count_patterns(pairs.select("levels.*")), level_shares(same), level_shares(distinct), distinct=distinct, match_share=0.5)
+        alike = _stored(count_alike(compare_unlinked(current, gazetteer, rules)), "alike-candidates")
+        patterns = alike.select("levels.*", "pairs").groupBy(*LEVELS).agg(F.sum("pairs").alias("pairs")).toPandas()
+        weights = learn_weights(patterns, level_shares(same), level_shares(distinct), distinct=distinct, match_share=0.5)
         learned = Round(rules, weights)
-        linked = _stored(named(apply_winners(current, pick_places(pairs, learned.weights, threshold)).drop("gazetteer_id"), number), "relinked")
+        linked = _stored(named(apply_winners(current, convincing_places(alike, points, learned.weights, threshold)).drop("gazetteer_id"), number), "relinked")
         if linked.where(F.col("link_round") == number).count() < LEAST_LINKED * unlinked:
             break
         current = linked

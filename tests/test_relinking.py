@@ -72,6 +72,18 @@ def test_two_equal_candidates_leave_a_record_unlinked(spark):
     assert [(r._query, r.gazetteer_id, r.winner_address_id) for r in got] == [("one", 1, 10)]
 
 
+def test_candidates_that_agree_alike_are_counted_not_listed(spark):
+    """One address with 60 candidates at other streets keeps a row for each way to agree, and counts every gazetteer row."""
+    streets = [f"b{a}{b}" for a in "aeiou" for b in "cdfgklmnprst"]
+    gazetteer = spark.createDataFrame([(i, 1000 + i, f"100 n {s} st") for i, s in enumerate([*streets, *streets[:20]])], "id long, address_id long, complete_address string")
+    records = spark.createDataFrame([("100 n bexley st", None)], "complete_address string, address_id long")
+    pairs = relinking.compare_unlinked(records, gazetteer, ("num_st1",))
+    assert pairs.count() == 60 and pairs.agg(F.sum("points")).first()[0] == 80
+    alike = relinking.count_alike(pairs).collect()
+    assert len(alike) <= 3 and sum(r.places for r in alike) == 60 and sum(r.pairs for r in alike) == 80
+    assert min(r.gazetteer_id for r in alike) == 0
+
+
 def test_further_rounds_link_more_and_rightly(spark, sf_small):
     """Measured on records whose true address is known and which no round learned from."""
     gazetteer, model, messy = jobs._gazetteer(spark, sf_small), jobs.current_model(spark, sf_small), jobs._messy(spark, sf_small)
