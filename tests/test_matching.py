@@ -107,6 +107,15 @@ def test_matching_plan_has_no_cartesian_product_or_python(spark):
         assert bad not in plan
 
 
+def test_only_wanted_matches_are_ranked(spark):
+    """The same matches as when all pairs are ranked first."""
+    q = mt.prepare_queries(spark.createDataFrame([(x,) for x in QUERIES], "query string"), STARTER_MODEL)
+    g = mt.prepare_gazetteer(_gazetteer(spark), STARTER_MODEL)
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    every, wanted = mt.best_matches(q, g, STARTER_MODEL), mt.best_matches(q, g, STARTER_MODEL, wanted=lambda confidence: confidence > 0.8)
+    assert rows(wanted) == rows(every.where("confidence > 0.8")) != rows(every)
+
+
 def test_link_keeps_existing_links_and_is_stable(spark):
     messy = spark.createDataFrame(
         [(i, q, None, None) for i, q in enumerate(QUERIES)] + [(100, "100 n elm st", 999, 0.85)],
